@@ -99,7 +99,7 @@ def _positional_value(field: T.StructField) -> Column:
                 .otherwise(c.cast("string")))
     if isinstance(dt, _NUMERIC):
         return F.coalesce(c.cast("string"), null_text)
-    return F.coalesce(value_json(_as_text(field)), null_text)
+    return F.when(c.isNull(), null_text).otherwise(value_json(_as_text(field)))
 
 
 def positional_json(df: DataFrame, prefix: str = "field") -> Column:
