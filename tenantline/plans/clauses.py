@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,16 +83,38 @@ def _sort_cols(spec: list[tuple[str, bool]]) -> list[Column]:
     return out + [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS]
 
 
-def _distinct_specs(requests: DataFrame, column: str) -> list[str | None]:
-    """The distinct sort-key texts among requests (planning metadata only)."""
-    return [r[0] for r in requests.select(column).distinct().collect()]
+# Largest LIMIT answered by a per-request top-k; larger or absent limits number
+# every row of the request with the distributed numbering instead.
+TOP_K_LIMIT = 10_000
 
 
-def _numbered_answers(pairs: DataFrame, spec: list[tuple[str, bool]]) -> DataFrame:
-    """Number each request's rows in its order; keep those within its limit."""
-    numbered = number_within(pairs, ["message_id"], _sort_cols(spec), out="_tl_pos")
-    kept = numbered.where(F.col("row_limit").isNull() | (F.col("_tl_pos") < F.col("row_limit")))
-    return kept.select("message_id", (F.col("_tl_pos") + 1).cast("bigint").alias("seq"), "json")
+def _numbered_answers(pairs: DataFrame, spec: list[tuple[str, bool]],
+                      limits: list[int | None]) -> DataFrame:
+    """Number each request's rows in its order; keep those within its limit.
+
+    Requests whose LIMIT is at most :data:`TOP_K_LIMIT` use a windowed top-k:
+    with the largest such limit as a literal bound, Spark keeps at most that
+    many rows per request in each partition before the shuffle.  The others
+    (no or a huge LIMIT) are numbered by :func:`number_within`.
+    """
+    small = [x for x in limits if x is not None and x <= TOP_K_LIMIT]
+    parts = []
+    if small:
+        bound = max(small)
+        limited = pairs.where(F.col("row_limit") <= F.lit(TOP_K_LIMIT))
+        w = Window.partitionBy("message_id").orderBy(*_sort_cols(spec))
+        ranked = limited.withColumn("_tl_rn", F.row_number().over(w)).where(
+            (F.col("_tl_rn") <= F.lit(bound)) & (F.col("_tl_rn") <= F.col("row_limit")))
+        parts.append(ranked.select("message_id", F.col("_tl_rn").cast("bigint").alias("seq"),
+                                   "json"))
+    if any(x is None or x > TOP_K_LIMIT for x in limits):
+        rest = pairs.where(F.col("row_limit").isNull() | (F.col("row_limit") > F.lit(TOP_K_LIMIT)))
+        numbered = number_within(rest, ["message_id"], _sort_cols(spec), out="_tl_pos")
+        kept = numbered.where(F.col("row_limit").isNull()
+                              | (F.col("_tl_pos") < F.col("row_limit")))
+        parts.append(kept.select("message_id", (F.col("_tl_pos") + 1).cast("bigint").alias("seq"),
+                                 "json"))
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def lookup_with_clauses(requests: DataFrame, rows: DataFrame, key: str = KEY) -> DataFrame:
@@ -107,14 +129,18 @@ def lookup_with_clauses(requests: DataFrame, rows: DataFrame, key: str = KEY) ->
         F.col(key).alias("_tl_rkey"), *[F.col(f"`{c}`") for c in cols],
         fragments(rows).alias("_tl_frags"))
     answers = []
-    for text in _distinct_specs(reqs, "order_by"):
+    shapes = reqs.groupBy("order_by").agg(F.collect_set(F.coalesce(
+        F.col("row_limit"), F.lit(-1))).alias("limits")).collect()
+    for shape in shapes:
+        text = shape["order_by"]
         spec = parse_sort_keys(text, cols)
         if spec is None:
             continue
+        limits = [None if x == -1 else x for x in shape["limits"]]
         same = reqs.where(F.col("order_by").eqNullSafe(F.lit(text)))
         pairs = same.join(encoded, same["_tl_key"] == encoded["_tl_rkey"], "inner")
         pairs = pairs.withColumn("json", assemble(F.col("_tl_wanted"), F.col("_tl_frags")))
-        answers.append(_numbered_answers(pairs, spec))
+        answers.append(_numbered_answers(pairs, spec, limits))
     return _union(spark, answers)
 
 
@@ -159,9 +185,15 @@ def recent_changes_answers(fields: DataFrame, rows: DataFrame, as_of=AS_OF_TEXT,
         limit = same.agg(F.max(F.coalesce("row_limit", F.lit(None)))).first()[0]
         unlimited = same.where(F.col("row_limit").isNull()).limit(1).count() > 0
         recent = encoded.where(F.col(changed) >= cutoff(as_of, int(row["days"])))
-        numbered = number_within(recent, [], _sort_cols(spec), out="_tl_pos")
-        if not unlimited and limit is not None:
-            numbered = numbered.where(F.col("_tl_pos") < F.lit(limit))
+        if not unlimited and limit is not None and limit <= TOP_K_LIMIT:
+            # Top-k: each partition keeps ``limit`` rows, one task ranks them.
+            top = recent.orderBy(*_sort_cols(spec)).limit(int(limit))
+            numbered = top.withColumn(
+                "_tl_pos", F.row_number().over(Window.orderBy(*_sort_cols(spec))) - 1)
+        else:
+            numbered = number_within(recent, [], _sort_cols(spec), out="_tl_pos")
+            if not unlimited and limit is not None:
+                numbered = numbered.where(F.col("_tl_pos") < F.lit(limit))
         # Every request of this shape shares the same ordered rows: an equi-join
         # on the shape (adaptive execution splits it if skewed), then each
         # request's own limit.
