@@ -31,16 +31,15 @@ PLAN_SCHEMA = ("tenant_id string, message_id string, k long, cont_batch long, co
                "next_batch long")
 
 
-def plan_cuts(requests: pd.DataFrame, size: int, flush_us: int) -> pd.DataFrame:
-    """Cut points for one tenant's requests (sorted by arrival, then message id).
+def walk(requests: pd.DataFrame, size: int, flush_us: int, batch_no: int = -1,
+         first: int | None = None, fill: int = 0):
+    """Walk one tenant's requests from an open-batch state; return (plan rows, end state).
 
-    ``requests`` has columns tenant_id, message_id, arrival_us, c (rows per
-    request).  Returns one row per request with k, cont_batch, cont_fill and
-    next_batch.
+    The state is ``(batch_no, first_us, fill)`` of the tenant's last batch
+    (``fill == 0``: none open).
     """
     requests = requests.sort_values(["arrival_us", "message_id"], kind="mergesort")
     out = []
-    batch_no, first, fill = -1, None, 0  # open batch; fill == 0 means none open
     for tenant, msg, arrival, c in zip(requests["tenant_id"], requests["message_id"],
                                        requests["arrival_us"], requests["c"]):
         if fill > 0 and arrival - first >= flush_us:
@@ -59,10 +58,42 @@ def plan_cuts(requests: pd.DataFrame, size: int, flush_us: int) -> pd.DataFrame:
             first = arrival
             fill = part if part else size
         out.append((tenant, msg, k, cont_batch, cont_fill, next_batch))
+    return out, (batch_no, first, fill)
+
+
+def plan_cuts(requests: pd.DataFrame, size: int, flush_us: int) -> pd.DataFrame:
+    """Cut points for one tenant's requests (sorted by arrival, then message id).
+
+    ``requests`` has columns tenant_id, message_id, arrival_us, c (rows per
+    request).  Returns one row per request with k, cont_batch, cont_fill and
+    next_batch.
+    """
+    out, _ = walk(requests, size, flush_us)
     return pd.DataFrame(out, columns=["tenant_id", "message_id", "k", "cont_batch", "cont_fill",
                                       "next_batch"])
 
 
+def place_rows(reqs: DataFrame, plan: DataFrame, numbered: DataFrame, key: str,
+               size: int) -> DataFrame:
+    """``(key, batch_no, pos, requested_at, json)``: every exported row in its batch."""
+    planned = reqs.join(plan, [key, "message_id"]).join(numbered, key)
+    in_cont = F.col("r") < F.col("k")
+    batch_no = F.when(in_cont, F.col("cont_batch")).otherwise(
+        F.col("next_batch") + F.floor((F.col("r") - F.col("k")) / size))
+    pos = F.when(in_cont, F.col("cont_fill") + F.col("r")).otherwise(
+        (F.col("r") - F.col("k")) % size)
+    return planned.select(key, batch_no.cast("bigint").alias("batch_no"),
+                          pos.cast("bigint").alias("pos"), "requested_at", "json")
+
+
+def assemble(placed: DataFrame, key: str) -> DataFrame:
+    """One row per batch with its size, first arrival and JSON array payload."""
+    return placed.groupBy(key, "batch_no").agg(
+        F.count(F.lit(1)).cast("int").alias("n_rows"),
+        F.min("requested_at").alias("first_arrival"),
+        ordered_json_array(F.struct("pos", "json")).alias("payload"))
+
+
 def batch_by_size_or_time(requests: DataFrame, rows: DataFrame, key: str = KEY,
                           size: int = 100, flush_ms: int = 1000) -> DataFrame:
     """``(tenant_id, batch_no, n_rows, first_arrival, payload)`` of the export's rows.
@@ -79,16 +110,131 @@ def batch_by_size_or_time(requests: DataFrame, rows: DataFrame, key: str = KEY,
     plan = plan_in.groupBy(key).applyInPandas(
         lambda pdf: plan_cuts(pdf, size, flush_us), PLAN_SCHEMA.replace("tenant_id", key, 1))
     numbered = numbered_rows(wanted, key)
-    planned = reqs.join(plan, [key, "message_id"]).join(numbered, key)
-    in_cont = F.col("r") < F.col("k")
-    batch_no = F.when(in_cont, F.col("cont_batch")).otherwise(
-        F.col("next_batch") + F.floor((F.col("r") - F.col("k")) / size))
-    pos = F.when(in_cont, F.col("cont_fill") + F.col("r")).otherwise(
-        (F.col("r") - F.col("k")) % size)
-    placed = planned.select(key, batch_no.cast("bigint").alias("batch_no"), pos.alias("pos"),
-                            "requested_at", "json")
-    return placed.groupBy(key, "batch_no").agg(
-        F.count(F.lit(1)).cast("int").alias("n_rows"),
-        F.min("requested_at").alias("first_arrival"),
-        ordered_json_array(F.struct("pos", "json")).alias("payload"))
+    return assemble(place_rows(reqs, plan, numbered, key, size), key)
+
+
+# ---- the continuous form ---------------------------------------------------------
+
+STATE_SCHEMA = "tenant_id string, batch_no long, first_us long, fill long, watermark_us long"
+BUFFER_SCHEMA = "tenant_id string, batch_no bigint, pos bigint, requested_at timestamp, json string"
+OUT_SCHEMA = "tenant_id string, batch_no bigint, n_rows int, first_arrival timestamp, payload string"
+_WALK_OUT = ("tenant_id string, message_id string, k long, cont_batch long, cont_fill long, "
+             "next_batch long, end_batch long, end_first long, end_fill long")
+
+
+def _walk_group(size: int, flush_us: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        state = pdf[pdf["message_id"].isna()]
+        reqs = pdf[pdf["message_id"].notna()]
+        if len(state):
+            s = state.iloc[0]
+            start = (int(s["batch_no"]), None if pd.isna(s["first_us"]) else int(s["first_us"]),
+                     int(s["fill"]))
+        else:
+            start = (-1, None, 0)
+        out, end = walk(reqs, size, flush_us, *start)
+        cols = ["tenant_id", "message_id", "k", "cont_batch", "cont_fill", "next_batch"]
+        frame = pd.DataFrame(out, columns=cols)
+        tenant = pdf["tenant_id"].iloc[0]
+        tail = pd.DataFrame([(tenant, None, 0, -1, 0, -1)], columns=cols)
+        frame = pd.concat([frame, tail], ignore_index=True)
+        frame["end_batch"], frame["end_first"], frame["end_fill"] = end[0], end[1], end[2]
+        return frame
+
+    return run
+
+
+def _latest(spark, path: str, before: int, schema: str) -> DataFrame:
+    """The folder of the last trigger before ``before`` (empty if none)."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return spark.createDataFrame([], schema)
+    ids = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("batch=") and int(name[6:]) < before:
+            ids.append(int(name[6:]))
+    if not ids:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/batch={max(ids):012d}")
+
+
+def batch_by_size_or_time_stream(spark, landing_dir: str, rows: DataFrame, out_dir: str,
+                                 checkpoint: str, size: int = 100, flush_ms: int = 1000,
+                                 max_files: int = 1, available_now: bool = False,
+                                 interval: str = "1 second", key: str = KEY):
+    """Size-or-time batches over a stream of landed queue messages.
+
+    Each trigger continues every tenant's open batch from the state table of
+    the previous trigger (``state``: batch number, first arrival, fill;
+    ``buffer``: the open batches' rows).  A batch is written to ``batches``
+    once it is full, once a later batch of its tenant exists, or once an
+    arrival 1 s past its first row has been seen; otherwise its rows stay
+    buffered.  State and outputs are written per batch id, so a replayed
+    trigger rewrites the same folders.  :func:`flush_open` emits what is still
+    buffered (the timers firing) when the stream is stopped.
+    """
+    from tenantline.operators import intake
+    from tenantline.sources.tables import MESSAGE_SCHEMA
+    from tenantline.streaming.flows import _read_all, _trigger, _write_batch
+
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files) \
+        .parquet(landing_dir)
+    flush_us = flush_ms * 1000
+    answered_dir, state_dir = f"{out_dir}/answered", f"{out_dir}/state"
+    buffer_dir, batches_dir = f"{out_dir}/buffer", f"{out_dir}/batches"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        tag = f"batch={batch_id:012d}"
+        seen = _read_all(spark, answered_dir, "message_id string").where(
+            ~F.input_file_name().contains(tag))
+        fresh = batch.join(seen, "message_id", "left_anti")
+        _write_batch(intake.first_copies(fresh).select("message_id"), answered_dir, batch_id)
+        requests = intake.lookup_requests(fresh)
+        wanted = requested_rows(rows.where(F.col(key).isNotNull()), requests, key)
+        counted = wanted.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
+        reqs = requests.select("message_id", key, "requested_at").join(counted, key, "inner")
+        state = _latest(spark, state_dir, batch_id, STATE_SCHEMA)
+        prev_mark = state.agg(F.max("watermark_us")).first()[0]
+        walk_in = reqs.select(key, "message_id", F.unix_micros("requested_at").alias("arrival_us"),
+                              "c", F.lit(None).cast("long").alias("batch_no"),
+                              F.lit(None).cast("long").alias("first_us"),
+                              F.lit(None).cast("long").alias("fill"))
+        carried = state.select(key, F.lit(None).cast("string").alias("message_id"),
+                               F.lit(None).cast("long").alias("arrival_us"),
+                               F.lit(None).cast("long").alias("c"), "batch_no", "first_us", "fill")
+        walked = walk_in.unionByName(carried).groupBy(key).applyInPandas(
+            _walk_group(size, flush_us), _WALK_OUT)
+        plan = walked.where(F.col("message_id").isNotNull()).select(
+            key, "message_id", "k", "cont_batch", "cont_fill", "next_batch")
+        ends = walked.where(F.col("message_id").isNull()).select(
+            key, F.col("end_batch").alias("batch_no"), F.col("end_first").alias("first_us"),
+            F.col("end_fill").alias("fill"))
+        mark = reqs.agg(F.max(F.unix_micros("requested_at"))).first()[0]
+        mark = max(x for x in (mark, prev_mark, -(2**62)) if x is not None)
+        placed = place_rows(reqs, plan, numbered_rows(wanted, key), key, size)
+        pool = placed.unionByName(_latest(spark, buffer_dir, batch_id, BUFFER_SCHEMA))
+        sizes = pool.groupBy(key, "batch_no").agg(
+            F.count(F.lit(1)).alias("_n"), F.min(F.unix_micros("requested_at")).alias("_first"))
+        status = sizes.join(ends.select(key, F.col("batch_no").alias("_end")), key, "left")
+        closed = (F.col("_n") >= size) | (F.col("batch_no") < F.col("_end")) | \
+            (F.col("_first") + F.lit(flush_us) <= F.lit(mark))
+        flagged = pool.join(status.select(key, "batch_no", closed.alias("_closed")),
+                            [key, "batch_no"])
+        _write_batch(assemble(flagged.where("_closed").drop("_closed"), key), batches_dir,
+                     batch_id)
+        _write_batch(flagged.where(~F.col("_closed")).drop("_closed"), buffer_dir, batch_id)
+        _write_batch(ends.withColumn("watermark_us", F.lit(mark)), state_dir, batch_id)
+
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
 
+def flush_open(spark, out_dir: str, key: str = KEY) -> DataFrame:
+    """Emit the still-buffered open batches (as their timers would) and return all batches."""
+    buffered = _latest(spark, f"{out_dir}/buffer", 2**62, BUFFER_SCHEMA)
+    assemble(buffered, key).write.mode("overwrite").parquet(f"{out_dir}/batches/flushed")
+    return spark.read.schema(OUT_SCHEMA).option("recursiveFileLookup", "true").parquet(
+        f"{out_dir}/batches")
