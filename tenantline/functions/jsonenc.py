@@ -70,7 +70,7 @@ def record_json(df: DataFrame, columns: Sequence[str] | None = None,
 def value_json(col: Column) -> Column:
     """JSON text of a single value (string quoted and escaped, null as ``null``)."""
     arr = F.to_json(F.array(col), json_options(True))
-    return F.regexp_extract(arr, r"(?s)\A\[(.*)\]\z", 1)
+    return F.substring(arr, F.lit(2), F.length(arr) - F.lit(2))
 
 
 def _as_text(field: T.StructField) -> Column:

@@ -26,6 +26,7 @@ from tenantline.operators import intake
 from tenantline.operators.batching import BATCH_SIZE, ORDER_COLUMNS, payload_batches
 from tenantline.operators.rows import cutoff
 from tenantline.operators.sequence import number_within
+from tenantline.session import materialize
 
 KEY = "tenant_id"
 AS_OF_TEXT = "2026-07-01 00:00:00"
@@ -83,67 +84,46 @@ def _sort_cols(spec: list[tuple[str, bool]]) -> list[Column]:
     return out + [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS]
 
 
-# Largest LIMIT answered by a per-request top-k; larger or absent limits number
-# every row of the request with the distributed numbering instead.
-TOP_K_LIMIT = 10_000
-
-
-def _numbered_answers(pairs: DataFrame, spec: list[tuple[str, bool]],
-                      limits: list[int | None]) -> DataFrame:
-    """Number each request's rows in its order; keep those within its limit.
+def lookup_with_clauses(requests: DataFrame, rows: DataFrame, key: str = KEY) -> DataFrame:
+    """``(message_id, seq, json)`` for lookups with a column list, sort keys and limit.
 
-    Requests whose LIMIT is at most :data:`TOP_K_LIMIT` use a windowed top-k:
-    with the largest such limit as a literal bound, Spark keeps at most that
-    many rows per request in each partition before the shuffle.  The others
-    (no or a huge LIMIT) are numbered by :func:`number_within`.
+    Every request of a tenant with the same sort keys sees the tenant's rows
+    in the same order, so rows are numbered once per (sort keys, tenant) -
+    not per request - and requests pick their first ``LIMIT`` rows by
+    position after the join.
     """
-    small = [x for x in limits if x is not None and x <= TOP_K_LIMIT]
-    parts = []
-    if small:
-        bound = max(small)
-        limited = pairs.where(F.col("row_limit") <= F.lit(TOP_K_LIMIT))
-        w = Window.partitionBy("message_id").orderBy(*_sort_cols(spec))
-        ranked = limited.withColumn("_tl_rn", F.row_number().over(w)).where(
-            (F.col("_tl_rn") <= F.lit(bound)) & (F.col("_tl_rn") <= F.col("row_limit")))
-        parts.append(ranked.select("message_id", F.col("_tl_rn").cast("bigint").alias("seq"),
-                                   "json"))
-    if any(x is None or x > TOP_K_LIMIT for x in limits):
-        rest = pairs.where(F.col("row_limit").isNull() | (F.col("row_limit") > F.lit(TOP_K_LIMIT)))
-        numbered = number_within(rest, ["message_id"], _sort_cols(spec), out="_tl_pos")
-        kept = numbered.where(F.col("row_limit").isNull()
-                              | (F.col("_tl_pos") < F.col("row_limit")))
-        parts.append(kept.select("message_id", (F.col("_tl_pos") + 1).cast("bigint").alias("seq"),
-                                 "json"))
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def lookup_with_clauses(requests: DataFrame, rows: DataFrame, key: str = KEY) -> DataFrame:
-    """``(message_id, seq, json)`` for lookups with a column list, sort keys and limit."""
     spark = rows.sparkSession
     cols = rows.columns
     wanted, valid = listed_columns(F.col("select_list"), cols)
-    reqs = requests.select("message_id", F.col(key).alias("_tl_key"), "order_by", "row_limit",
+    reqs = requests.select("message_id", key, "order_by", "row_limit",
                            wanted.alias("_tl_wanted"), valid.alias("_tl_valid"))
-    reqs = reqs.where(F.col("_tl_valid")).drop("_tl_valid")
-    encoded = rows.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("_tl_rkey"), *[F.col(f"`{c}`") for c in cols],
-        fragments(rows).alias("_tl_frags"))
+    reqs = materialize(reqs.where(F.col("_tl_valid")).drop("_tl_valid"))
+    keyed = rows.where(F.col(key).isNotNull())
     answers = []
-    shapes = reqs.groupBy("order_by").agg(F.collect_set(F.coalesce(
-        F.col("row_limit"), F.lit(-1))).alias("limits")).collect()
-    for shape in shapes:
+    for shape in reqs.select("order_by").distinct().collect():
         text = shape["order_by"]
         spec = parse_sort_keys(text, cols)
         if spec is None:
             continue
-        limits = [None if x == -1 else x for x in shape["limits"]]
         same = reqs.where(F.col("order_by").eqNullSafe(F.lit(text)))
-        pairs = same.join(encoded, same["_tl_key"] == encoded["_tl_rkey"], "inner")
-        pairs = pairs.withColumn("json", assemble(F.col("_tl_wanted"), F.col("_tl_frags")))
-        answers.append(_numbered_answers(pairs, spec, limits))
+        tenants = same.select(F.col(key).alias("_tl_key")).distinct()
+        needed = keyed.join(tenants, keyed[key] == tenants["_tl_key"], "left_semi")
+        encoded = needed.select(*[F.col(f"`{c}`") for c in cols],
+                                fragments(needed).alias("_tl_frags"))
+        numbered = number_within(encoded, [key], _sort_cols(spec), out="_tl_pos").select(
+            key, "_tl_pos", "_tl_frags")
+        pairs = same.join(numbered, key, "inner").where(
+            F.col("row_limit").isNull() | (F.col("_tl_pos") < F.col("row_limit")))
+        answers.append(pairs.select(
+            "message_id", (F.col("_tl_pos") + 1).cast("bigint").alias("seq"),
+            assemble(F.col("_tl_wanted"), F.col("_tl_frags")).alias("json")))
     return _union(spark, answers)
 
 
+# Largest LIMIT answered by a top-k; larger or absent limits number every row.
+TOP_K_LIMIT = 10_000
+
+
 def _union(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], ANSWER_SCHEMA)
@@ -173,7 +153,7 @@ def recent_changes_answers(fields: DataFrame, rows: DataFrame, as_of=AS_OF_TEXT,
 
     spark = rows.sparkSession
     cols = rows.columns
-    reqs = recent_requests(fields)
+    reqs = materialize(recent_requests(fields))
     encoded = rows.withColumn("_tl_json", record_json(rows))
     answers = []
     for row in reqs.select("days", "order_by").distinct().collect():
@@ -271,7 +251,7 @@ def run_requests(messages: DataFrame, rows: DataFrame, key: str = KEY,
     Requests that cannot be answered (malformed, unknown columns, functions
     outside the allow-list) are absent and do not affect the others.
     """
-    fields = intake.request_fields(messages, keep=("received_at",))
+    fields = materialize(intake.request_fields(messages, keep=("received_at",)))
     lookups = fields.where(F.col("type") == "tenant_lookup")
     plain = lookup_with_clauses(lookups, rows, key).withColumn("kind", F.lit("rows"))
     aggs = lookup_aggregates(lookups, rows, key).select(

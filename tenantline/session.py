@@ -61,3 +61,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A path for a job's own intermediate table under the checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base.replace("file:", "", 1) if base.startswith("file:") else base, name)
+
+
+def materialize(df):
+    """Write a DataFrame reused by several plans to the checkpoint folder once.
+
+    Used for small derived tables (parsed requests) that several joins read:
+    later plans read the written rows instead of re-running the parsing, and
+    a lost executor does not force a recomputation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tenantline.functions.jsonenc import ordered_json_array
 from tenantline.plans.export import numbered_rows, requested_rows
+from tenantline.session import materialize
 
 KEY = "tenant_id"
 
@@ -101,6 +102,7 @@ def batch_by_size_or_time(requests: DataFrame, rows: DataFrame, key: str = KEY,
     Rows and their order are the export's; each row arrives with its request
     (``requested_at``).
     """
+    requests = materialize(requests)
     wanted = requested_rows(rows.where(F.col(key).isNotNull()), requests, key)
     counted = wanted.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
     reqs = requests.select("message_id", key, "requested_at").join(counted, key, "inner")
