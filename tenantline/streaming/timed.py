@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantline.functions.jsonenc import ordered_json_array
-from tenantline.plans.export import numbered_rows, requested_rows
+from tenantline.plans.export import numbered_rows, numbered_table, requested_rows
 from tenantline.session import materialize
 
 KEY = "tenant_id"
@@ -174,8 +174,9 @@ def batch_by_size_or_time_stream(spark, landing_dir: str, rows: DataFrame, out_d
     ``buffer``: the open batches' rows).  A batch is written to ``batches``
     once it is full, once a later batch of its tenant exists, or once an
     arrival 1 s past its first row has been seen; otherwise its rows stay
-    buffered.  State and outputs are written per batch id, so a replayed
-    trigger rewrites the same folders.  :func:`flush_open` emits what is still
+    buffered.  The table is a fixed snapshot, numbered and encoded once when
+    the stream starts.  State and outputs are written per batch id, so a
+    replayed trigger rewrites the same folders.  :func:`flush_open` emits what is still
     buffered (the timers firing) when the stream is stopped.
     """
     from tenantline.operators import intake
@@ -188,6 +189,8 @@ def batch_by_size_or_time_stream(spark, landing_dir: str, rows: DataFrame, out_d
     answered_dir, state_dir = f"{out_dir}/answered", f"{out_dir}/state"
     buffer_dir, batches_dir = f"{out_dir}/buffer", f"{out_dir}/batches"
 
+    numbered_all, counts_all = numbered_table(rows, key)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch={batch_id:012d}"
         seen = _read_all(spark, answered_dir, "message_id string").where(
@@ -195,9 +198,8 @@ def batch_by_size_or_time_stream(spark, landing_dir: str, rows: DataFrame, out_d
         fresh = batch.join(seen, "message_id", "left_anti")
         _write_batch(intake.first_copies(fresh).select("message_id"), answered_dir, batch_id)
         requests = intake.lookup_requests(fresh)
-        wanted = requested_rows(rows.where(F.col(key).isNotNull()), requests, key)
-        counted = wanted.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
-        reqs = requests.select("message_id", key, "requested_at").join(counted, key, "inner")
+        reqs = materialize(requests.select("message_id", key, "requested_at").join(
+            counts_all, key, "inner"))
         state = _latest(spark, state_dir, batch_id, STATE_SCHEMA)
         prev_mark = state.agg(F.max("watermark_us")).first()[0]
         walk_in = reqs.select(key, "message_id", F.unix_micros("requested_at").alias("arrival_us"),
@@ -207,8 +209,8 @@ def batch_by_size_or_time_stream(spark, landing_dir: str, rows: DataFrame, out_d
         carried = state.select(key, F.lit(None).cast("string").alias("message_id"),
                                F.lit(None).cast("long").alias("arrival_us"),
                                F.lit(None).cast("long").alias("c"), "batch_no", "first_us", "fill")
-        walked = walk_in.unionByName(carried).groupBy(key).applyInPandas(
-            _walk_group(size, flush_us), _WALK_OUT)
+        walked = materialize(walk_in.unionByName(carried).groupBy(key).applyInPandas(
+            _walk_group(size, flush_us), _WALK_OUT))
         plan = walked.where(F.col("message_id").isNotNull()).select(
             key, "message_id", "k", "cont_batch", "cont_fill", "next_batch")
         ends = walked.where(F.col("message_id").isNull()).select(
@@ -216,15 +218,15 @@ def batch_by_size_or_time_stream(spark, landing_dir: str, rows: DataFrame, out_d
             F.col("end_fill").alias("fill"))
         mark = reqs.agg(F.max(F.unix_micros("requested_at"))).first()[0]
         mark = max(x for x in (mark, prev_mark, -(2**62)) if x is not None)
-        placed = place_rows(reqs, plan, numbered_rows(wanted, key), key, size)
+        placed = place_rows(reqs, plan, numbered_all, key, size)
         pool = placed.unionByName(_latest(spark, buffer_dir, batch_id, BUFFER_SCHEMA))
         sizes = pool.groupBy(key, "batch_no").agg(
             F.count(F.lit(1)).alias("_n"), F.min(F.unix_micros("requested_at")).alias("_first"))
         status = sizes.join(ends.select(key, F.col("batch_no").alias("_end")), key, "left")
         closed = (F.col("_n") >= size) | (F.col("batch_no") < F.col("_end")) | \
             (F.col("_first") + F.lit(flush_us) <= F.lit(mark))
-        flagged = pool.join(status.select(key, "batch_no", closed.alias("_closed")),
-                            [key, "batch_no"])
+        flagged = materialize(pool.join(status.select(key, "batch_no", closed.alias("_closed")),
+                                        [key, "batch_no"]))
         _write_batch(assemble(flagged.where("_closed").drop("_closed"), key), batches_dir,
                      batch_id)
         _write_batch(flagged.where(~F.col("_closed")).drop("_closed"), buffer_dir, batch_id)
