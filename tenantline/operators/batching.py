@@ -63,3 +63,23 @@ def payload_batches(numbered: DataFrame, keys: Sequence[str], position: str,
         ordered_json_array(F.struct(F.col(position).alias("pos"), F.col(json_col).alias("json")))
         .alias("payload"),
     )
+
+
+def tenant_row_groups(rows: DataFrame, key: str = "tenant_id", part_rows: int = 1000,
+                      order_cols: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """Each tenant's rows as ordered lists, in parts of at most ``part_rows`` rows.
+
+    ``(key, part, n_rows, rows)``: ``rows`` is an array of row structs in
+    ``order_cols`` order, duplicates kept; concatenating a tenant's parts in
+    ``part`` order gives all its rows.  A tenant's rows are never gathered
+    into one list, so a hot tenant becomes many bounded parts.
+    """
+    keyed = rows.where(F.col(key).isNotNull())
+    cols = keyed.columns
+    numbered = number_within(keyed, [key], ascending(order_cols), out="_tl_pos")
+    parted = numbered.withColumn("part", F.floor(F.col("_tl_pos") / part_rows).cast("bigint"))
+    ordered = F.array_sort(F.collect_list(F.struct(
+        F.col("_tl_pos").alias("pos"), F.struct(*[F.col(f"`{c}`") for c in cols]).alias("row"))))
+    return parted.groupBy(key, "part").agg(
+        F.count(F.lit(1)).cast("int").alias("n_rows"),
+        F.transform(ordered, lambda s: s["row"]).alias("rows"))

@@ -319,6 +319,12 @@ def active_tenant_export_job(spark, folder):
 
 # ---- batching and export ------------------------------------------------------------
 
+def tenant_row_groups_job(spark, folder, part_rows: int = 1000):
+    """Each tenant's rows as ordered lists in bounded parts."""
+    from tenantline.operators.batching import tenant_row_groups
+    return tenant_row_groups(businesses(spark, folder), part_rows=part_rows)
+
+
 def batch_by_size_job(spark, folder, size: int = BATCH_SIZE):
     return batch_by_size(businesses(spark, folder), size=size)
 

@@ -30,3 +30,18 @@ def test_empty_keys_number_globally(spark):
     pairs = out.select("v", "pos").collect()
     assert sorted(p.pos for p in pairs) == list(range(1000))
     assert all(p.v == 999 - p.pos for p in pairs)
+
+
+def test_row_groups_split_a_hot_tenant(spark):
+    from tenantline.operators.batching import tenant_row_groups
+
+    rows = [("hot", i, i % 3, i) for i in range(2500)] + [("cold", i, 0, i) for i in range(7)] + \
+        [(None, 1, 1, 1)]
+    df = spark.createDataFrame(rows, "tenant_id string, ingested_at long, id long, version long")
+    parts = tenant_row_groups(df, part_rows=1000).collect()
+    hot = sorted((p for p in parts if p.tenant_id == "hot"), key=lambda p: p.part)
+    assert [p.n_rows for p in hot] == [1000, 1000, 500]
+    flat = [r.ingested_at for p in hot for r in p.rows]
+    assert flat == list(range(2500))
+    assert [p.n_rows for p in parts if p.tenant_id == "cold"] == [7]
+    assert not [p for p in parts if p.tenant_id is None]
