@@ -34,3 +34,15 @@ def test_positional_json(spark):
     out = json.loads(df.select(positional_json(df).alias("j")).first().j)
     assert out == {"field0": 1, "field1": 'a"b\\c\n', "field2": "true", "field3": "null",
                    "field4": 1.5, "field5": "NaN"}
+
+
+def test_nested_nulls(spark):
+    df = spark.createDataFrame([(1, (None, None), None), (2, None, [None, "a"])],
+                               "id long, address struct<a:string,b:string>, tags array<string>")
+    got = [(json.loads(r.s), json.loads(r.k)) for r in
+           df.select(record_json(df, keep_nulls=False).alias("s"),
+                     record_json(df).alias("k")).orderBy("id").collect()]
+    assert got[0] == ({"id": 1, "address": {}}, {"id": 1, "address": {"a": None, "b": None},
+                                                 "tags": None})
+    assert got[1] == ({"id": 2, "tags": [None, "a"]}, {"id": 2, "address": None,
+                                                       "tags": [None, "a"]})
