@@ -130,3 +130,38 @@ def approx_quantiles(values: DataFrame, col: str, qs=(0.5, 0.9, 0.99),
     for i, q in enumerate(qs):
         cols.append(F.col("_q")[i].cast("bigint").alias(f"p{int(round(q * 100))}"))
     return out.select(*cols, F.col("max").cast("bigint").alias("max"))
+
+
+def _normal_key(c):
+    """Trimmed, ASCII lower-cased key with underscores read as hyphens."""
+    trimmed = F.regexp_replace(c, r"\A\s+|\s+\z", "")
+    lowered = F.translate(trimmed, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.translate(lowered, "_", "-")
+
+
+def tenant_key_variants(rows: DataFrame, key: str = KEY) -> DataFrame:
+    """Tenant keys that collide with another key once spacing, case and ``_``/``-`` are ignored.
+
+    One row per stored variant: ``(normal_key, tenant_id, rows, variants)``,
+    where ``variants`` counts the distinct stored spellings of that normal
+    key (at least 2).  Both steps are aggregates; no key set is collected.
+    """
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    normal = counts.withColumn("normal_key", _normal_key(F.col(key)))
+    spellings = normal.groupBy("normal_key").agg(F.count(F.lit(1)).alias("variants"))
+    return normal.join(spellings.where(F.col("variants") > 1), "normal_key").select(
+        "normal_key", key, "rows", "variants")
+
+
+def latest_records(rows: DataFrame, record: str = "id", changed: str = "updated_at",
+                   version: str = "version", landed: str = "ingested_at") -> DataFrame:
+    """One row per record id: its newest version (latest change, then version, then landing).
+
+    Exact copies and superseded versions drop out.  ``max_by`` over a struct
+    is combined map-side, so an id copied a million times costs one partial
+    row per partition.
+    """
+    cols = rows.columns
+    order = F.struct(F.col(changed), F.col(version), F.col(landed))
+    newest = F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), order).alias("_tl_row")
+    return rows.groupBy(record).agg(newest).select("_tl_row.*")

@@ -272,6 +272,16 @@ def tenant_row_counts_job(spark, folder):
     return profile.tenant_row_counts(businesses(spark, folder))
 
 
+def tenant_key_variants_job(spark, folder):
+    """Tenant keys that differ from another only by spacing, case or ``_``/``-``."""
+    return profile.tenant_key_variants(businesses(spark, folder))
+
+
+def latest_records_job(spark, folder):
+    """The newest version of every record id, copies removed."""
+    return profile.latest_records(businesses(spark, folder))
+
+
 def hot_tenants_job(spark, folder, min_share: float = 0.01):
     return profile.hot_tenants(businesses(spark, folder), min_share)
 

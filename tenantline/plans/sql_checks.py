@@ -97,8 +97,10 @@ SELECT tenant_id, pos // 100 AS batch_no, CAST(count(*) AS INTEGER) AS n_rows,
 FROM n GROUP BY tenant_id, pos // 100
 """
 
-LOOKUP_COUNTS_OF = """
-SELECT r.message_id, r.tenant_id, count(*) AS n_rows
-FROM lookup_requests r JOIN businesses b ON b.tenant_id = r.tenant_id
-GROUP BY r.message_id, r.tenant_id
+LATEST_RECORDS = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
+                                                       version DESC NULLS LAST,
+                                                       ingested_at DESC) AS rn
+  FROM businesses) WHERE rn = 1
 """

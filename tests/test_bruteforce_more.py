@@ -254,3 +254,20 @@ def test_aggregate_values(spark, folder):
                 assert _same(want, value)
             elif func.upper() == "SUM" and present:
                 assert abs(float(value) - float(sum(present))) < 1e-6 * max(1, abs(float(value)))
+
+
+def test_key_variants(spark, folder):
+    rows = _rows(spark, folder)
+    counts = Counter(r["tenant_id"] for r in rows if r["tenant_id"] is not None)
+
+    def normal(k):
+        return k.strip(" \t\n\r\f\v").lower().replace("_", "-")
+
+    groups = defaultdict(list)
+    for k in counts:
+        groups[normal(k)].append(k)
+    want = {(normal(k), k, counts[k], len(groups[normal(k)])) for k in counts
+            if len(groups[normal(k)]) > 1}
+    got = {(r.normal_key, r.tenant_id, r.rows, r.variants)
+           for r in jobs.tenant_key_variants_job(spark, folder).collect()}
+    assert got == want

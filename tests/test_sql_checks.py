@@ -23,6 +23,7 @@ CASES = [
     ("ACTIVE_TENANT_FILTER", jobs.active_tenant_filter_job),
     ("ACTIVATION_REPLAY", jobs.activation_replay_job),
     ("BATCH_BY_SIZE_100", jobs.batch_by_size_job),
+    ("LATEST_RECORDS", jobs.latest_records_job),
 ]
 
 
