@@ -308,9 +308,9 @@ def activation_replay_job(spark, folder):
 def active_batches(rows: DataFrame, acts: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Rows passed by the activation filter, batched per tenant as JSON arrays."""
     passed = activation.active_tenant_filter(rows, acts).drop("activated_at")
-    encoded = passed.select(KEY, *ORDER_COLUMNS, record_json(passed).alias("json"))
-    numbered = number_within(encoded, [KEY], ascending(ORDER_COLUMNS), out="r")
-    return payload_batches(numbered, [KEY], "r", size).select(KEY, "batch_no", "n_rows", "payload")
+    numbered = number_within(passed, [KEY], ascending(ORDER_COLUMNS), out="r")
+    encoded = numbered.select(KEY, "r", record_json(passed).alias("json"))
+    return payload_batches(encoded, [KEY], "r", size).select(KEY, "batch_no", "n_rows", "payload")
 
 
 def active_tenant_export_job(spark, folder):
