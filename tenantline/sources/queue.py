@@ -21,11 +21,11 @@ with the same code path.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

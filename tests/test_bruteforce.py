@@ -1,7 +1,6 @@
 """Jobs against naive re-statements over the sf0.01 and odd tables."""
 
 import json
-import math
 import os
 from collections import Counter, defaultdict
 

@@ -4,7 +4,6 @@ import json
 import os
 
 import duckdb
-from pyspark.sql import functions as F
 
 from tenantline.operators import intake
 from tenantline.plans import export
