@@ -30,7 +30,12 @@ DEFAULT_TABLE = "bronze.businesses"
 # this accepts the same lists as "\s*,\s*" without the exponential
 # backtracking that ambiguity causes on long comma lists.
 _LIST = r"(\S+(?:(?:\s+,\s*|,\s+)\S+)*)"
-_KEY = r"[^\s;]+(?:\s+(?:ASC|DESC))?"
+# Sort keys joined by commas, each optionally followed by ASC or DESC.  As
+# for the select list, a comma without white space after a bare key already
+# belongs to the key's non-space run, so it is only a separator after ASC or
+# DESC; this keeps matching linear on long comma lists.
+_KEYS = (r"(?:[^\s;]+\s+(?:ASC|DESC)\s*,\s*|[^\s;]+(?:\s+,\s*|,\s+))*"
+         r"[^\s;]+(?:\s+(?:ASC|DESC))?")
 
 
 def _quote(text: str) -> str:
@@ -44,7 +49,7 @@ def lookup_pattern(table: str = DEFAULT_TABLE) -> str:
         r"(?i)\A\s*SELECT\s+" + _LIST
         + r"\s+FROM\s+" + _quote(table)
         + r"\s+WHERE\s+tenant_id\s*=\s*'([A-Za-z0-9-]+)'"
-        + r"(?:\s+ORDER\s+BY\s+(" + _KEY + r"(?:\s*,\s*" + _KEY + r")*))?"
+        + r"(?:\s+ORDER\s+BY\s+(" + _KEYS + r"))?"
         + r"(?:\s+LIMIT\s+(\d+))?\s*;?\s*\z"
     )
 

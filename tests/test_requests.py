@@ -99,3 +99,16 @@ def test_long_select_list_is_linear(spark):
     df = df.select("message_id", "body", F.current_timestamp().alias("sent_at"),
                    F.current_timestamp().alias("received_at"), F.lit(1).alias("receive_count"))
     assert intake.classified(df).first().reason == "unsupported_query"
+
+
+def test_long_sort_key_list_is_linear(spark):
+    # Many comma-joined sort keys followed by an invalid LIMIT must fail fast.
+    keys = ",".join("a" for _ in range(400))
+    body = q(f"SELECT * {W} ORDER BY {keys} LIMIT x")
+    ok_body = q(f"SELECT * {W} ORDER BY a DESC,b, c ASC ,d")
+    df = spark.createDataFrame([("m", body), ("n", ok_body)], "message_id string, body string")
+    df = df.select("message_id", "body", F.current_timestamp().alias("sent_at"),
+                   F.current_timestamp().alias("received_at"), F.lit(1).alias("receive_count"))
+    got = {r.message_id: r for r in intake.request_fields(df).collect()}
+    assert "m" not in got
+    assert got["n"].order_by == "a DESC,b, c ASC ,d"
