@@ -44,8 +44,18 @@ def project_columns(df: DataFrame, names: Sequence[str] | str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in resolve_columns(df, names)])
 
 
+def utc_day(ts) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
 def cutoff(as_of: dt.datetime | str | Column, days: int | Column) -> Column:
-    """``as_of`` minus ``days`` periods of 24 hours, as a timestamp column."""
+    """``as_of`` minus ``days`` periods of 24 hours, as a timestamp column.
+
+    Text without a zone offset is read in the session time zone; give an
+    offset (``+00:00``) for a fixed instant.
+    """
     base = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
     n = days if isinstance(days, Column) else F.lit(days)
     return base - F.make_dt_interval(n)

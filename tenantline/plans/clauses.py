@@ -29,7 +29,7 @@ from tenantline.operators.sequence import number_within
 from tenantline.session import materialize
 
 KEY = "tenant_id"
-AS_OF_TEXT = "2026-07-01 00:00:00"
+AS_OF_TEXT = "2026-07-01 00:00:00+00:00"
 ANSWER_SCHEMA = "message_id string, seq bigint, json string"
 
 _SPLIT = r"\s*,\s*"

@@ -25,7 +25,7 @@ from tenantline.session import scratch_path
 from tenantline.sources import tables
 
 AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
-AS_OF_TEXT = "2026-07-01 00:00:00"
+AS_OF_TEXT = "2026-07-01 00:00:00+00:00"
 KEY = "tenant_id"
 
 
@@ -148,7 +148,7 @@ def json_records_positional_job(spark, folder):
 def json_array_payload_job(spark, folder):
     """Per tenant and UTC landing day: the rows' JSON records as one array."""
     rows = lookup.keyed_rows(businesses(spark, folder))
-    rec = rows.select(KEY, F.to_date("ingested_at").alias("day"), *ORDER_COLUMNS,
+    rec = rows.select(KEY, rowops.utc_day("ingested_at").alias("day"), *ORDER_COLUMNS,
                       record_json(rows).alias("json"))
     sort = F.struct(*[F.col(c) for c in ORDER_COLUMNS], F.col("json"))
     from tenantline.functions.jsonenc import ordered_json_array

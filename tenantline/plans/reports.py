@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tenantline.operators import intake
 from tenantline.operators.lookup import row_counts
+from tenantline.operators.rows import utc_day
 
 KEY = "tenant_id"
 
@@ -41,7 +42,7 @@ def request_outcomes(messages: DataFrame, rows: DataFrame, key: str = KEY) -> Da
 def export_volume_daily(messages: DataFrame, rows: DataFrame, key: str = KEY) -> DataFrame:
     """Per UTC day of first receipt: messages, answered, misses, rejected, rows."""
     outcomes = request_outcomes(messages, rows, key)
-    return outcomes.groupBy(F.to_date("_tl_arrival").alias("day")).agg(
+    return outcomes.groupBy(utc_day("_tl_arrival").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("outcome") == "answered", 1)).alias("answered"),
         F.count(F.when(F.col("outcome") == "miss", 1)).alias("misses"),
@@ -82,7 +83,7 @@ def queue_lag_daily(messages: DataFrame, late_after_s: float = 60.0) -> DataFram
     """Per UTC day of sending: messages, largest wait to first receipt, late ones."""
     first = intake.first_copies(messages)
     lag = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1_000_000.0)
-    return (first.select(F.to_date("sent_at").alias("day"), lag.alias("lag"))
+    return (first.select(utc_day("sent_at").alias("day"), lag.alias("lag"))
             .groupBy("day")
             .agg(F.count(F.lit(1)).alias("messages"), F.max("lag").alias("max_lag_s"),
                  F.count(F.when(F.col("lag") > F.lit(late_after_s), 1)).alias("late")))
