@@ -243,13 +243,47 @@ def lookup_aggregates(requests: DataFrame, rows: DataFrame, key: str = KEY) -> D
     return joined.select("message_id", obj.alias("json"))
 
 
+def clause_rejects(fields: DataFrame, rows: DataFrame) -> DataFrame:
+    """Supported requests whose clauses cannot be admitted, with a reason.
+
+    ``unknown_column``: a listed or sort column is not in the table;
+    ``unsupported_clause``: the select list is neither ``*``, column names nor
+    allow-listed aggregates, or a recent-changes request carries more than
+    ORDER BY and LIMIT.  Columns: message_id, reason.
+    """
+    cols = rows.columns
+    lower = [c.lower() for c in cols]
+    all_cols = F.array(*[F.lit(c) for c in lower])
+    items = F.split(F.trim(F.col("select_list")), _SPLIT)
+    plain = F.forall(items, lambda x: x.rlike(r"\A[A-Za-z_][A-Za-z0-9_]*\z"))
+    known = F.forall(items, lambda x: F.array_contains(all_cols, F.lower(x)))
+    star = F.trim(F.col("select_list")) == F.lit("*")
+    aggs = F.forall(items, lambda x: x.rlike(_AGG_RE))
+    agg_cols = F.forall(items, lambda x: F.array_contains(
+        F.array_union(all_cols, F.array(F.lit("*"))),
+        F.lower(F.regexp_extract(x, _AGG_RE, 2))))
+    keys = F.transform(F.split(F.coalesce(F.col("order_by"), F.lit("")), _SPLIT),
+                       lambda k: F.lower(F.split(F.trim(k), r"\s+")[0]))
+    keys_known = F.col("order_by").isNull() | F.forall(
+        keys, lambda k: F.array_contains(all_cols, k))
+    recent_ok = recent_requests(fields).select("message_id", F.lit(True).alias("_tl_ok"))
+    tagged = fields.join(recent_ok, "message_id", "left")
+    reason = (
+        F.when(~(star | plain | aggs), F.lit("unsupported_clause"))
+        .when((plain & ~known) | (aggs & ~agg_cols) | ~keys_known, F.lit("unknown_column"))
+        .when((F.col("type") == "recent_changes") & F.col("_tl_ok").isNull(),
+              F.lit("unsupported_clause")))
+    return tagged.select("message_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def run_requests(messages: DataFrame, rows: DataFrame, key: str = KEY,
                  as_of=AS_OF_TEXT) -> DataFrame:
     """Every admitted request answered with its own clauses.
 
-    Columns: message_id, kind (rows, aggregate, recent_changes), seq, json.
-    Requests that cannot be answered (malformed, unknown columns, functions
-    outside the allow-list) are absent and do not affect the others.
+    Columns: message_id, kind (rows, aggregate, recent_changes, rejected), seq, json.
+    A request whose clauses cannot be admitted (unknown columns, functions
+    outside the allow-list, extra recent-changes clauses) gets one row of kind
+    ``rejected`` with ``{"reason": ...}`` and does not affect the others.
     """
     fields = materialize(intake.request_fields(messages, keep=("received_at",)))
     lookups = fields.where(F.col("type") == "tenant_lookup")
@@ -258,7 +292,11 @@ def run_requests(messages: DataFrame, rows: DataFrame, key: str = KEY,
         "message_id", F.lit(1).cast("bigint").alias("seq"), "json").withColumn(
         "kind", F.lit("aggregate"))
     recent = recent_changes_answers(fields, rows, as_of).withColumn("kind", F.lit("recent_changes"))
-    return plain.unionByName(aggs).unionByName(recent).select("message_id", "kind", "seq", "json")
+    rejected = clause_rejects(fields, rows).select(
+        "message_id", F.lit("rejected").alias("kind"), F.lit(None).cast("bigint").alias("seq"),
+        F.to_json(F.struct("reason")).alias("json"))
+    return plain.unionByName(aggs).unionByName(recent).unionByName(rejected).select(
+        "message_id", "kind", "seq", "json")
 
 
 # ---- jobs -----------------------------------------------------------------------

@@ -129,3 +129,26 @@ def test_sql_query_over_a_stream(spark, data_dir):
                             {"businesses": stream})
     assert out.isStreaming
     assert not clauses.sql_query_job(spark, folder).isStreaming
+
+
+def test_run_requests_rejects_bad_clauses_only(spark, folder):
+    from tenantline.operators import intake
+
+    fields = {r.message_id: r for r in intake.request_fields(jobs.messages(spark, folder)).collect()}
+    out = clauses.run_requests_job(spark, folder).collect()
+    kinds = defaultdict(set)
+    for r in out:
+        kinds[r.message_id].add(r.kind)
+    for mid, ks in kinds.items():
+        assert len(ks) == 1  # a request is either answered one way or rejected
+    for r in out:
+        if r.kind == "rejected":
+            f = fields[r.message_id]
+            reason = json.loads(r.json)["reason"]
+            if f.select_list.strip().lower() == "nope":
+                assert reason == "unknown_column"
+            assert reason in ("unknown_column", "unsupported_clause")
+    answered = {r.message_id for r in out if r.kind == "rows"}
+    plain = {mid for mid, f in fields.items() if f.type == "tenant_lookup"
+             and f.select_list.strip() == "*" and f.order_by is None}
+    assert answered <= set(fields) and answered & plain
