@@ -337,7 +337,7 @@ def tenant_export_with_clauses_job(spark, folder, size: int = BATCH_SIZE):
     the order is request arrival, message id, then the request's own order.
     """
     msgs, rows = _inputs(spark, folder)
-    answers = run_requests(msgs, rows)
+    answers = run_requests(msgs, rows).where(F.col("kind") != "rejected")
     fields = intake.request_fields(msgs, keep=("received_at",)).select(
         "message_id", F.col(KEY).alias("_tl_req_tenant"), "received_at")
     keyed = answers.join(fields, "message_id").withColumn(
