@@ -90,7 +90,9 @@ def lookup_with_clauses(requests: DataFrame, rows: DataFrame, key: str = KEY) ->
     Every request of a tenant with the same sort keys sees the tenant's rows
     in the same order, so rows are numbered once per (sort keys, tenant) -
     not per request - and requests pick their first ``LIMIT`` rows by
-    position after the join.
+    position after the join.  When every request of a sort shape has a LIMIT
+    of at most :data:`TOP_K_LIMIT`, only each tenant's first rows are ranked
+    (a windowed top-k); otherwise all are numbered by :func:`number_within`.
     """
     spark = rows.sparkSession
     cols = rows.columns
@@ -100,7 +102,10 @@ def lookup_with_clauses(requests: DataFrame, rows: DataFrame, key: str = KEY) ->
     reqs = materialize(reqs.where(F.col("_tl_valid")).drop("_tl_valid"))
     keyed = rows.where(F.col(key).isNotNull())
     answers = []
-    for shape in reqs.select("order_by").distinct().collect():
+    shapes = reqs.groupBy("order_by").agg(
+        F.max("row_limit").alias("_tl_max"),
+        F.count(F.when(F.col("row_limit").isNull(), 1)).alias("_tl_unlimited")).collect()
+    for shape in shapes:
         text = shape["order_by"]
         spec = parse_sort_keys(text, cols)
         if spec is None:
@@ -108,10 +113,20 @@ def lookup_with_clauses(requests: DataFrame, rows: DataFrame, key: str = KEY) ->
         same = reqs.where(F.col("order_by").eqNullSafe(F.lit(text)))
         tenants = same.select(F.col(key).alias("_tl_key")).distinct()
         needed = keyed.join(tenants, keyed[key] == tenants["_tl_key"], "left_semi")
-        encoded = needed.select(*[F.col(f"`{c}`") for c in cols],
-                                fragments(needed).alias("_tl_frags"))
-        numbered = number_within(encoded, [key], _sort_cols(spec), out="_tl_pos").select(
-            key, "_tl_pos", "_tl_frags")
+        bound = shape["_tl_max"]
+        if shape["_tl_unlimited"] == 0 and bound is not None and bound <= TOP_K_LIMIT:
+            # Every request has a small LIMIT: each tenant's first ``bound``
+            # rows suffice.  With a literal bound Spark keeps at most that many
+            # rows per tenant in each partition before the shuffle.
+            w = Window.partitionBy(key).orderBy(*_sort_cols(spec))
+            top = needed.withColumn("_tl_rn", F.row_number().over(w)).where(
+                F.col("_tl_rn") <= F.lit(int(bound)))
+            numbered = top.select(key, (F.col("_tl_rn") - 1).alias("_tl_pos"),
+                                  fragments(needed).alias("_tl_frags"))
+        else:
+            encoded = needed.select(*[F.col(f"`{c}`") for c in cols])
+            numbered = number_within(encoded, [key], _sort_cols(spec), out="_tl_pos").select(
+                key, "_tl_pos", fragments(needed).alias("_tl_frags"))
         pairs = same.join(numbered, key, "inner").where(
             F.col("row_limit").isNull() | (F.col("_tl_pos") < F.col("row_limit")))
         answers.append(pairs.select(
