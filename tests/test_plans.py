@@ -33,3 +33,10 @@ def test_batching_never_windows_over_a_tenant(spark, sf001):
 def test_counts_are_combined_map_side(spark, sf001):
     text = plan_text(jobs.tenant_row_counts_job(spark, sf001))
     assert "partial_count" in text
+
+
+def test_limited_clause_shapes_use_a_group_limit(spark, sf001):
+    from tenantline.plans import clauses
+
+    text = plan_text(clauses.lookup_with_clauses_job(spark, sf001))
+    assert "WindowGroupLimit" in text
