@@ -191,18 +191,18 @@ def _spans(text: str, covered: np.ndarray) -> list[dict[str, int]]:
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 
-def _scanner(phrases: Phrases):
+def _scanner(phrases: Phrases, keep_text: bool):
     def result(parts: list, texts: list, codes: list) -> Iterator[pa.RecordBatch]:
         covered, items = _search(phrases, codes)
         ids = pa.concat_arrays([p.column(0) for p in parts])
-        yield pa.RecordBatch.from_arrays([
+        columns = [
             ids,
             pa.array([len(c) for c in codes], pa.int64()),
             pa.array([int(c.sum()) for c in covered], pa.int64()),
             pa.array([sorted(x) for x in items], pa.list_(pa.string())),
             pa.array([_spans(t, c) if c.any() else [] for t, c in zip(texts, covered)], pa.list_(_SPAN)),
-            pa.array(texts, pa.string()),
-        ], ["id", "n_words", "n_hit", "items", "spans", "text"])
+        ] + [pa.array(texts, pa.string())] * keep_text
+        yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "n_hit", "items", "spans", "text"][:len(columns)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = phrases.vocabulary.get
@@ -243,11 +243,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     if blocks == 1:
         phrases = Phrases([tuple(r) for r in items.collect()], window)
-        found = source.mapInArrow(_scanner(phrases), f"{schema}, text string")
+        found = source.mapInArrow(_scanner(phrases, keep_text), schema + ", text string" * keep_text)
     else:
         found = _in_blocks(source, items, blocks, window, schema)
-    out = found.withColumnRenamed("id", id_col)
-    return out if keep_text else out.drop("text")
+        found = found if keep_text else found.drop("text")
+    return found.withColumnRenamed("id", id_col)
 
 
 def _in_blocks(source: DataFrame, items: DataFrame, blocks: int, window: int, schema: str) -> DataFrame:
@@ -259,7 +259,7 @@ def _in_blocks(source: DataFrame, items: DataFrame, blocks: int, window: int, sc
         phrases = Phrases([tuple(r) for r in items.where(block_of == b).collect()], window)
         packed = so_far.select(F.struct("id", "seen", "named").alias("id"), "text")
         kind = packed.schema["id"].dataType.simpleString()
-        found = packed.mapInArrow(_scanner(phrases), f"{schema.replace(schema.split(',')[0], f'id {kind}', 1)}, text string")
+        found = packed.mapInArrow(_scanner(phrases, True), f"{schema.replace(schema.split(',')[0], f'id {kind}', 1)}, text string")
         so_far = found.select(
             "id.id", "text", F.concat("id.seen", "spans").alias("seen"),
             F.array_union("id.named", "items").alias("named"), "n_words").checkpoint(eager=True)
