@@ -7,9 +7,8 @@ ending of its host and each listed path length.  Candidates are tested against a
 Bloom filter whose bits for one key lie in a single 256-bit block; only possible
 hits are joined with the list itself, which removes the false positives.
 
-The filter has at most ``MAX_BLOCKS`` blocks, so it can be broadcast whatever the
-size of the list; with a fuller filter more candidates reach the join and the
-result stays the same.
+The filter's size is bounded, so it can be broadcast however long the list is; with
+a fuller filter more candidates reach the join and the result stays the same.
 """
 
 from __future__ import annotations
@@ -17,11 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantline.llm import tables
-
-MAX_BLOCKS = 1 << 17
-BITS_PER_KEY = 16
-_WORDS = 4  # 64-bit words of a block; each key sets two bits in each
+from tenantline.llm import bloom, tables
 
 #: The house list: host, path, verdict.
 HOUSE_RULES = [
@@ -45,28 +40,6 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _block(key: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key, F.lit(1)), F.lit(blocks)).cast("int")
-
-
-def _masks(key: Column) -> list[Column]:
-    """The bits of a key: six bits of one hash choose each of them."""
-    bits = F.xxhash64(key, F.lit(2))
-
-    def bit(i: int) -> Column:
-        place = F.shiftrightunsigned(bits, 6 * i).bitwiseAND(F.lit(63)).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
-    return [bit(2 * w).bitwiseOR(bit(2 * w + 1)) for w in range(_WORDS)]
-
-
-def bloom_filter(keys: DataFrame, column: str, blocks: int) -> DataFrame:
-    """One row per used block: ``block`` and its words ``w0`` to ``w3``."""
-    key = F.col(column)
-    return keys.select(_block(key, blocks).alias("block"), *[m.alias(f"w{i}") for i, m in enumerate(_masks(key))]) \
-        .groupBy("block").agg(*[F.bit_or(f"w{i}").alias(f"w{i}") for i in range(_WORDS)])
-
-
 def _candidates(host: Column, path: Column, lengths: list[int]) -> Column:
     """Every key that could cover a URL: host endings times path beginnings."""
     endings = F.transform(F.sequence(F.lit(1), F.size(F.split(host, r"\."))),
@@ -96,18 +69,10 @@ def judge(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col:
     none = F.lit(None).cast("struct<n:int,blocks:boolean,key:string>").alias("rule")
     rows = seen.select("*", F.lit(1).cast("long").alias("copies"), none)
     if facts["keys"]:
-        blocks = 1
-        while blocks < MAX_BLOCKS and blocks * 64 * _WORDS < facts["keys"] * BITS_PER_KEY:
-            blocks *= 2
-        bits = bloom_filter(listed, "key", blocks)
+        candidates = seen.withColumn("candidate", F.explode(
+            _candidates(F.col("host"), F.col("path"), sorted(facts["lengths"]))))
         key = F.col("candidate")
-        masks = _masks(key)
-        possible = F.lit(True)
-        for i, m in enumerate(masks):
-            possible = possible & (F.col(f"w{i}").bitwiseAND(m) == m)
-        hits = seen.withColumn("candidate", F.explode(_candidates(F.col("host"), F.col("path"), sorted(facts["lengths"])))) \
-            .withColumn("block", _block(key, blocks)) \
-            .join(F.broadcast(bits), "block").where(possible) \
+        hits = bloom.possible(candidates, key, listed, F.col("key"), facts["keys"]) \
             .join(listed, key == F.col("key")) \
             .select("id", "host", "path", "part", F.lit(0).cast("long").alias("copies"),
                     F.struct(F.length("key").alias("n"), (F.col("said") == "block").alias("blocks"), "key").alias("rule"))
