@@ -30,8 +30,8 @@ def _masks(key: Column) -> list[Column]:
     return [bit(2 * w).bitwiseOR(bit(2 * w + 1)) for w in range(_WORDS)]
 
 
-def possible(rows: DataFrame, key: Column, listed: DataFrame, listed_key: Column, count: int) -> DataFrame:
-    """The ``rows`` whose key may be among the ``listed`` ones, of which there are ``count``."""
+def marked(rows: DataFrame, key: Column, listed: DataFrame, listed_key: Column, count: int, out: str) -> DataFrame:
+    """Add ``out``: whether the row's key may be among the ``listed`` ones, of which there are ``count``."""
     blocks = 1
     while blocks < MAX_BLOCKS and blocks * 64 * _WORDS < count * BITS_PER_KEY:
         blocks *= 2
@@ -41,5 +41,10 @@ def possible(rows: DataFrame, key: Column, listed: DataFrame, listed_key: Column
     passes = F.lit(True)
     for word, mask in zip(words, _masks(key)):
         passes = passes & (F.col(word).bitwiseAND(mask) == mask)
-    return rows.withColumn("_bloom", _block(key, blocks)).join(F.broadcast(bits), "_bloom").where(passes) \
-        .drop("_bloom", *words)
+    return rows.withColumn("_bloom", _block(key, blocks)).join(F.broadcast(bits), "_bloom", "left") \
+        .withColumn(out, F.coalesce(passes, F.lit(False))).drop("_bloom", *words)
+
+
+def possible(rows: DataFrame, key: Column, listed: DataFrame, listed_key: Column, count: int) -> DataFrame:
+    """The ``rows`` whose key may be among the ``listed`` ones, of which there are ``count``."""
+    return marked(rows, key, listed, listed_key, count, "_listed").where("_listed").drop("_listed")

@@ -20,7 +20,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantline.llm import tables
@@ -188,6 +188,7 @@ def _spans(text: str, covered: np.ndarray) -> list[dict[str, int]]:
             for a, b in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1))]
 
 
+_FOUND = "n_words long, n_hit long, items array<string>, spans array<struct<start:long,end:long>>"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -238,19 +239,27 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("words"))
     total = items.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     blocks = 1 + 2 * total // BLOCK_BYTES
-    kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {kind}, n_words long, n_hit long, items array<string>, spans array<struct<start:long,end:long>>"
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     if blocks == 1:
         phrases = Phrases([tuple(r) for r in items.collect()], window)
-        found = source.mapInArrow(_scanner(phrases, keep_text), schema + ", text string" * keep_text)
+        found = source.mapInArrow(_scanner(phrases, keep_text), tables.with_id(
+            source.schema["id"].dataType, _FOUND + ", text string" * keep_text))
     else:
-        found = _in_blocks(source, items, blocks, window, schema)
+        found = _in_blocks(source, items, blocks, window)
         found = found if keep_text else found.drop("text")
     return found.withColumnRenamed("id", id_col)
 
 
-def _in_blocks(source: DataFrame, items: DataFrame, blocks: int, window: int, schema: str) -> DataFrame:
+def without_spans(text: Column, spans: Column) -> Column:
+    """The text without the characters of its ``spans``, which are in order and apart."""
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("out"))
+    pieces = F.aggregate(spans, start, lambda acc, s: F.struct(s["end"].alias("at"), F.concat(acc["out"], F.array(
+        F.substr(text, (acc["at"] + 1).cast("int"), (s["start"] - acc["at"]).cast("int")))).alias("out")),
+        lambda acc: F.concat(F.array_join(acc["out"], ""), F.substr(text, (acc["at"] + 1).cast("int"))))
+    return F.when(F.size(spans) > 0, pieces).otherwise(text)
+
+
+def _in_blocks(source: DataFrame, items: DataFrame, blocks: int, window: int) -> DataFrame:
     """One pass per block of a large benchmark; the spans found so far travel with the text."""
     so_far = source.withColumns({"seen": F.array().cast("array<struct<start:long,end:long>>"),
                                  "named": F.array().cast("array<string>")})
@@ -258,8 +267,7 @@ def _in_blocks(source: DataFrame, items: DataFrame, blocks: int, window: int, sc
     for b in range(blocks):
         phrases = Phrases([tuple(r) for r in items.where(block_of == b).collect()], window)
         packed = so_far.select(F.struct("id", "seen", "named").alias("id"), "text")
-        kind = packed.schema["id"].dataType.simpleString()
-        found = packed.mapInArrow(_scanner(phrases, True), f"{schema.replace(schema.split(',')[0], f'id {kind}', 1)}, text string")
+        found = packed.mapInArrow(_scanner(phrases, True), tables.with_id(packed.schema["id"].dataType, _FOUND + ", text string"))
         so_far = found.select(
             "id.id", "text", F.concat("id.seen", "spans").alias("seen"),
             F.array_union("id.named", "items").alias("named"), "n_words").checkpoint(eager=True)

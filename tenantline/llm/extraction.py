@@ -173,7 +173,7 @@ def _extractor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = [main_text(p) for p in pages]
         yield pa.RecordBatch.from_arrays(
             [part.column(0), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
-            ["kept", "text", "n_chars"])
+            ["id", "text", "n_chars"])
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
@@ -184,8 +184,8 @@ def extract_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...]
     rows.
     """
     packed = pages.select(F.struct(*[F.col(c) for c in keep]).alias("kept"), F.col(html_col).alias("html"))
-    kind = packed.schema["kept"].dataType.simpleString()
-    return packed.mapInArrow(_extractor, f"kept {kind}, text string, n_chars long").select("kept.*", "text", "n_chars")
+    schema = tables.with_id(packed.schema["kept"].dataType, "text string, n_chars long")
+    return packed.mapInArrow(_extractor, schema).select("id.*", "text", "n_chars")
 
 
 def page_texts_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -154,7 +154,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     return Model(samples)
 
 
-def _predictor(model: Model):
+def _predictor(model: Model, keep_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
 
@@ -172,14 +172,15 @@ def _predictor(model: Model):
                 reach[known] = lengths / counts[np.arange(len(known)), winner]
                 for i, w in zip(known, winner):
                     best[i] = model.languages[w]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(best, pa.string()), pa.array(score), pa.array(reach)],
-                ["id", "lang_pred", "score", "piece_length"])
+            columns = [part.column(0), pa.array(best, pa.string()), pa.array(score), pa.array(reach), part.column(1)]
+            names = ["id", "lang_pred", "score", "piece_length", "text"]
+            yield pa.RecordBatch.from_arrays(columns[:4 + keep_text], names[:4 + keep_text])
 
     return run
 
 
-def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text",
+             keep_text: bool = False) -> DataFrame:
     """One row per input row: id, ``lang_pred``, ``score`` and ``piece_length``.
 
     ``score`` is how much cheaper the winner is than the runner-up (0 to 1; 1
@@ -188,10 +189,10 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     has no letter, or any text when nothing was learned, is ``und`` with
     score 0.  Only the text is read.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
+    schema = tables.with_id(docs.schema[id_col].dataType,
+                            "lang_pred string, score double, piece_length double" + ", text string" * keep_text)
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _predictor(model), f"id {kind}, lang_pred string, score double, piece_length double"
-    ).withColumnRenamed("id", id_col)
+        _predictor(model, keep_text), schema).withColumnRenamed("id", id_col)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -194,8 +194,8 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY, id_col: str = "d
     spark = docs.sparkSession
     checkpoint_dir(spark)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
-    kind = source.schema["id"].dataType.simpleString()
-    rows = source.mapInArrow(_sketcher(words), f"id {kind}, row long, node binary, n long, sketch array<long>") \
+    schema = tables.with_id(source.schema["id"].dataType, "row long, node binary, n long, sketch array<long>")
+    rows = source.mapInArrow(_sketcher(words), schema) \
         .checkpoint(eager=True)
     nodes = rows.where("n > 0").groupBy("node").agg(F.min(F.struct("row", "n", "sketch")).alias("x")).select("node", "x.*")
     links = _links(nodes, source, percent, words)

@@ -233,10 +233,10 @@ def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     never lie within it.  A null
     or empty text has no spans; repeated rows are each searched.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {kind}, spans array<struct<kind:string,start:long,end:long,plain:boolean>>"
+    schema = tables.with_id(docs.schema[id_col].dataType, "spans array<struct<kind:string,start:long,end:long,plain:boolean>>"
+                            + ", text string" * keep_text)
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _finder(keep_text), schema + ", text string" * keep_text).withColumnRenamed("id", id_col)
+        _finder(keep_text), schema).withColumnRenamed("id", id_col)
 
 
 def masked(text: Column, spans: Column) -> Column:

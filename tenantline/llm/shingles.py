@@ -31,6 +31,19 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 
 _LETTERS = mix(np.arange(1, 257, dtype=np.uint64))
+
+
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which :func:`span_hashes` gives the hash of any stretch of bytes."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_LETTERS[data] * _powers(_STEP, len(data)), out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return (sums[ends] - sums[begins]) * _powers(_BACK, len(sums))[begins]
+
+
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -48,9 +61,7 @@ def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
     space = _SPACE[data]
     edges = np.diff(np.r_[True, space].astype(np.int8))
     begins, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_LETTERS[data] * _powers(_STEP, len(data)), out=sums[1:])
-    word = mix((sums[ends] - sums[begins]) * _powers(_BACK, len(data))[begins] + (ends - begins).astype(np.uint64))
+    word = mix(span_hashes(prefix_sums(data), begins, ends) + (ends - begins).astype(np.uint64))
     reach = np.cumsum(np.fromiter(map(len, coded), dtype=np.int64, count=len(coded)))
     last = np.searchsorted(begins, reach)
     first = 0

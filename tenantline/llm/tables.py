@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
 #: Characters of text that a task holds as Python objects at a time.
 PIECE_CHARS = 2_000_000
@@ -15,6 +16,11 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def with_id(kind: DataType, others: str) -> StructType:
+    """A result schema: ``id`` of the given type, which may hold whole rows, then ``others``."""
+    return StructType([StructField("id", kind), *StructType.fromDDL(others).fields])
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: int = 1,
            chars: int = PIECE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
     """Cut Arrow batches so that the texts of each piece hold about ``chars`` characters.

@@ -185,9 +185,9 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     """
     with open(vocabulary, encoding="utf-8") as f:
         table = MergeTable(json.load(f))
-    kind = docs.schema[id_col].dataType.simpleString()
+    schema = tables.with_id(docs.schema[id_col].dataType, "n_bytes long, n_tokens long")
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _counter(table), f"id {kind}, n_bytes long, n_tokens long").withColumnRenamed("id", id_col)
+        _counter(table), schema).withColumnRenamed("id", id_col)
 
 
 def token_counts_job(spark: SparkSession, folder: str) -> DataFrame:
