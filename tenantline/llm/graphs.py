@@ -26,7 +26,6 @@ def components(links: DataFrame) -> DataFrame:
         jump = labels.select(F.col("node").alias("via"), F.col("component").alias("further"))
         new = heard.join(jump, F.col("component") == F.col("via")).select(
             "node", F.least("component", "further").alias("component"), "old").checkpoint(eager=True)
-        changed = new.where(F.col("component") != F.col("old")).limit(1).count()
         labels = new.select("node", "component")
-        if not changed:
+        if new.where(F.col("component") != F.col("old")).isEmpty():
             return labels

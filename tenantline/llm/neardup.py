@@ -135,7 +135,7 @@ def _linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _block_linker(percent: int):
-    """Links that connect a block's nodes as all its true links would."""
+    """The ``component`` of each node of a block: the smallest node its links reach there."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("typical", "descending"), ("n", "ascending")])
@@ -148,26 +148,28 @@ def _block_linker(percent: int):
                 root[i] = i = root[root[i]]
             return i
 
-        links = []
         for i in range(len(nodes)):
             for j in range(i + 1, len(nodes)):
                 x, y = find(i), find(j)
                 if x != y and _linked(sets[i], sets[j], percent):
                     root[y] = x
-                    links.append((nodes[i], nodes[j]))
-        return pa.table({"a": pa.array([x for x, _ in links], pa.binary()), "b": pa.array([y for _, y in links], pa.binary())})
+        heads: dict[int, bytes] = {}
+        for i, node in enumerate(nodes):
+            heads[find(i)] = min(node, heads.get(find(i), node))
+        return pa.table({"node": pa.array(nodes, pa.binary()), "component": pa.array([heads[find(i)] for i in range(len(nodes))], pa.binary()),
+                         "size": table.column("size")})
 
     return run
 
 
 def _shared_sizes(sets: DataFrame, within: list[str]) -> DataFrame:
     """``node`` and ``shared``: how many of its shingles other nodes have too."""
-    spread = sets.select("node", *within, F.explode("shingles").alias("value"))
+    spread = sets.select(F.xxhash64("node").alias("owner"), *within, F.explode("shingles").alias("value"))
     # A value's lone owner is known from the aggregate, so nothing is joined back.
-    owners = spread.groupBy("value", *within).agg(F.count(F.lit(1)).alias("owners"), F.min("node").alias("node"))
-    alone = owners.where("owners = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
-    return sets.select("node", "n", *within).join(alone, "node", "left").withColumn(
-        "shared", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
+    owners = spread.groupBy("value", *within).agg(F.count(F.lit(1)).alias("owners"), F.max("owner").alias("owner"))
+    alone = owners.where("owners = 1").groupBy("owner").agg(F.count(F.lit(1)).alias("own"))
+    return sets.select("node", "n", *within).join(alone, F.xxhash64("node") == F.col("owner"), "left").withColumn(
+        "shared", F.col("n") - F.coalesce("own", F.lit(0))).drop("own", "owner")
 
 
 def _sets_of(wanted: DataFrame, docs: DataFrame, words: int) -> DataFrame:
@@ -198,8 +200,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY, id_col: str = "d
     rows = source.mapInArrow(_sketcher(words), schema) \
         .checkpoint(eager=True)
     nodes = rows.where("n > 0").groupBy("node").agg(F.min(F.struct("row", "n", "sketch")).alias("x")).select("node", "x.*")
-    links = _links(nodes, source, percent, words)
-    labels = graphs.components(links)
+    labels = _labels(nodes, source, percent, words)
     placed = rows.select("id", "n", "node").join(labels, "node", "left") \
         .withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "node")))
     smallest = placed.where("n > 0").groupBy(F.col("component").alias("of")).agg(F.min("id").alias("component_id"))
@@ -209,8 +210,8 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY, id_col: str = "d
                        F.col("id").eqNullSafe(component).alias("kept"))
 
 
-def _links(nodes: DataFrame, source: DataFrame, percent: int, words: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect nodes exactly as all pairs above the threshold would."""
+def _labels(nodes: DataFrame, source: DataFrame, percent: int, words: int) -> DataFrame:
+    """``node`` and ``component`` of the nodes that may have a link."""
     lows = nodes.select("node", F.explode(F.slice("sketch", 1, INDEXED)).alias("low"))
     lists = lows.groupBy("low").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     listed = lows.join(lists, "low").checkpoint(eager=True)
@@ -235,50 +236,63 @@ def _links(nodes: DataFrame, source: DataFrame, percent: int, words: int) -> Dat
 
     blocks = F.ceil(F.col("size") / BLOCK)
     one = sets.withColumns({"block": F.pmod(F.xxhash64("node"), blocks), "typical": F.lit(False)})
-    large = sets.where(F.col("size") > BLOCK)
-    weighed = _shared_sizes(large, ["group"]).checkpoint(eager=True)
-    # The most typical node shares most of its shingles; it sits in every block.
-    centres = weighed.groupBy("group").agg(F.max(F.struct((F.col("shared") / F.col("n")).alias("part"), "n", "node")).alias("x")) \
-        .select(F.col("x.node").alias("centre"))
-    copies = large.join(centres, F.col("node") == F.col("centre")).withColumns(
-        {"block": F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)), "typical": F.lit(True)}).drop("centre")
-    found = one.unionByName(copies).select("group", "block", "node", "n", "typical", "shingles") \
-        .groupBy("group", "block").applyInArrow(_block_linker(percent), "a binary, b binary").checkpoint(eager=True)
-    if weighed.limit(1).count() == 0:
-        return found
-    return found.union(_remaining(weighed, found, sets, centres, percent))
-
-
-def _remaining(weighed: DataFrame, found: DataFrame, sets: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
-    """Links across the blocks of large groups that the blocks themselves could not show.
+    within = F.col("size") > BLOCK
+    if groups_over(grouped, BLOCK):
+        large = sets.where(within)
+        weighed = _shared_sizes(large, ["group"]).checkpoint(eager=True)
+        # The most typical node shares most of its shingles; it sits in every block.
+        centres = weighed.groupBy("group").agg(F.max(F.struct((F.col("shared") / F.col("n")).alias("part"), "n", "node")).alias("x")) \
+            .select(F.col("x.node").alias("centre"))
+        one = one.unionByName(large.join(centres, F.col("node") == F.col("centre")).withColumns(
+            {"block": F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)), "typical": F.lit(True)}).drop("centre"))
+    found = one.select("group", "block", "node", "n", "size", "typical", "shingles") \
+        .groupBy("group", "block").applyInArrow(_block_linker(percent), "node binary, component binary, size long").checkpoint(eager=True)
+    done = found.where(~within).select("node", "component")
+    if not groups_over(grouped, BLOCK):
+        return done
+    joined = graphs.components(found.where(within).select(F.col("node").alias("a"), F.col("component").alias("b")))
+    return done.union(_remaining(weighed, joined, large, centres, percent))
+
+
+def groups_over(grouped: DataFrame, size: int) -> bool:
+    return not grouped.where(F.col("size") > size).isEmpty()
+
+
+def _remaining(weighed: DataFrame, labels: DataFrame, sets: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
+    """Labels of large groups after the links that their blocks could not show.
 
     Two sets can share no more than either shares with the whole group, which
     bounds the size of a possible partner.  Nodes connected with the group's
     centre need no link among each other.
     """
     s = percent / 100
-    labels = graphs.components(found)
     placed = weighed.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     main = placed.join(centres, F.col("node") == F.col("centre"), "left_semi").select("group", F.col("component").alias("main"))
-    placed = placed.join(main, "group").withColumn("inside", F.col("component") == F.col("main")).drop("main")
+    placed = placed.join(main, "group").withColumn("inside", F.col("component") == F.col("main")).drop("main").checkpoint(eager=True)
 
     def band(n: Column) -> Column:
         return F.floor(F.log(n) / math.log(1.03)).cast("int")
 
     most = F.col("shared") * (1 + 1 / s) - F.col("n") + 1e-6
     apart = placed.where(~F.col("inside")).where(most >= s * F.col("n")).select(
-        F.col("group").alias("g"), F.col("node").alias("a"), F.col("n").alias("m"), F.col("shared").alias("held"),
-        F.col("component").alias("c"),
+        "group", F.col("node").alias("a"), F.col("n").alias("m"), F.col("shared").alias("held"), F.col("component").alias("c"),
         F.explode(F.sequence(band(F.greatest(F.lit(1.0), s * F.col("n") - 1e-6)), band(F.greatest(F.lit(1.0), most)))).alias("band"))
     both = s / (1 + s) * (F.col("m") + F.col("n")) - 1e-6
-    pairs = placed.withColumn("band", band(F.col("n"))).join(apart.withColumnRenamed("g", "group"), ["group", "band"]) \
+    pairs = placed.withColumn("band", band(F.col("n"))).join(apart, ["group", "band"]) \
         .where((F.col("c") != F.col("component")) & (F.least("shared", "held") >= both)) \
-        .select("a", F.col("node").alias("b")).where("a != b").distinct()
+        .select("a", "c", F.col("node").alias("b"), F.col("component").alias("d"))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
-    return pairs.join(left, "a").join(right, "b") \
-        .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
+    late = pairs.join(left, "a").join(right, "b") \
+        .where(100 * common >= percent * (F.size("x") + F.size("y") - common)) \
+        .select(F.col("c").alias("a"), F.col("d").alias("b")).distinct().checkpoint(eager=True)
+    placed = placed.select("node", "component")
+    if late.isEmpty():
+        return placed
+    merged = graphs.components(late).withColumnsRenamed({"node": "from", "component": "to"})
+    return placed.join(merged, F.col("component") == F.col("from"), "left").select(
+        "node", F.coalesce("to", "component").alias("component"))
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
