@@ -5,12 +5,12 @@
 2. Inverted lists over each node's ``INDEXED`` smallest values bring similar nodes
    together: of two sets with similarity ``s``, the chance that none of the union's
    smallest values is shared is ``(1 - s) ** INDEXED``, under one in ten million.
-3. Short lists give pairs.  The sketch of the union estimates their similarity and
-   drops those clearly below the threshold.
+3. In short lists the sketch of the union estimates the similarity of every two nodes
+   and parts those clearly below the threshold.
 4. Long lists come from passages that many documents share.  A document can only be
    similar to others there if most of its own shingles occur in them too; an exact
    count of those leaves the near copies of large groups.
-5. Pairs and lists join nodes into groups.  Full sets are compared within blocks of a
+5. What is left of both joins nodes into groups.  Full sets are compared within blocks of a
    group, each with the group's most typical node, so that near copies of one text
    meet without all their pairs.  Nodes still apart then meet every node of their
    group whose size allows a link.
@@ -35,7 +35,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 INDEXED = 10
 SKETCH = 32
-SHORT_LIST = 64
+SHORT_LIST = 200
 BLOCK = 128
 
 
@@ -82,7 +82,7 @@ def _needed(percent: int) -> int:
 
 
 def _pair_finder(percent: int):
-    """Pairs within each list whose union sketch does not rule the threshold out."""
+    """Links that connect what the union sketches of each list do not rule out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +114,16 @@ def _pair_finder(percent: int):
                 whole = (counts[p] < SKETCH) & (counts[q] < SKETCH)  # these sketches are the full sets
                 union_size = counts[p] + counts[q] - twice.sum(axis=1)
                 keep[x:x + 50_000] = np.where(whole, 100 * twice.sum(axis=1) >= percent * union_size, shared >= _needed(percent))
-            yield pa.RecordBatch.from_arrays([nodes.take(pa.array(a[keep])), nodes.take(pa.array(b[keep]))], ["a", "b"])
+            a, b, head = a[keep], b[keep], np.arange(len(nodes))
+            while True:  # the smallest entry spreads, then each takes its own head's
+                before = head.copy()
+                np.minimum.at(head, a, before[b])
+                np.minimum.at(head, b, before[a])
+                head = head[head]
+                if (head == before).all():
+                    break
+            linked = np.flatnonzero(head != np.arange(len(nodes)))
+            yield pa.RecordBatch.from_arrays([nodes.take(pa.array(linked)), nodes.take(pa.array(head[linked]))], ["a", "b"])
 
     return run
 
@@ -134,13 +143,13 @@ def _linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return both > 0 and 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def _block_linker(percent: int):
+def _block_linker(percent: int, words: int):
     """The ``component`` of each node of a block: the smallest node its links reach there."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("typical", "descending"), ("n", "ascending")])
         nodes = table.column("node").to_pylist()
-        sets = [np.sort(x.values.to_numpy().view(np.uint64)) for x in table.column("shingles")]
+        sets = list(shingles.shingle_sets(table.column("text").to_pylist(), words))
         root = list(range(len(nodes)))
 
         def find(i: int) -> int:
@@ -162,24 +171,26 @@ def _block_linker(percent: int):
     return run
 
 
-def _shared_sizes(sets: DataFrame, within: list[str]) -> DataFrame:
+def _shared_sizes(sets: DataFrame) -> DataFrame:
     """``node`` and ``shared``: how many of its shingles other nodes have too."""
-    spread = sets.select(F.xxhash64("node").alias("owner"), *within, F.explode("shingles").alias("value"))
+    spread = sets.select(F.xxhash64("node").alias("owner"), F.explode("shingles").alias("value"))
     # A value's lone owner is known from the aggregate, so nothing is joined back.
-    owners = spread.groupBy("value", *within).agg(F.count(F.lit(1)).alias("owners"), F.max("owner").alias("owner"))
+    owners = spread.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.max("owner").alias("owner"))
     alone = owners.where("owners = 1").groupBy("owner").agg(F.count(F.lit(1)).alias("own"))
-    return sets.select("node", "n", *within).join(alone, F.xxhash64("node") == F.col("owner"), "left").withColumn(
+    return sets.select("node", "n").join(alone, F.xxhash64("node") == F.col("owner"), "left").withColumn(
         "shared", F.col("n") - F.coalesce("own", F.lit(0))).drop("own", "owner")
 
 
+def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``wanted`` nodes with the text of their ``row``."""
+    likely = bloom.possible(docs.select("row", "text"), F.col("row"), wanted, F.col("row"), wanted.count())
+    return likely.join(wanted, "row").drop("row")
+
+
 def _sets_of(wanted: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """``node``, ``n`` and all ``shingles`` of the ``wanted`` nodes, from the text of one row of each."""
-    wanted = wanted.select("node", "n", "row")
-    likely = bloom.possible(docs, F.col("row"), wanted, F.col("row"), wanted.count())
-    texts = likely.join(wanted.select(F.col("row").alias("_row"), "node"), F.col("row") == F.col("_row")) \
-        .dropDuplicates(["node"]).select("node", "text")
-    return texts.mapInArrow(_set_reader(words), "node binary, shingles array<long>").withColumn(
-        "n", F.size("shingles").cast("long"))
+    """``node``, ``n`` and all ``shingles`` of the ``wanted`` nodes."""
+    return _texts_of(wanted.select("node", "row"), docs).select("node", "text").mapInArrow(
+        _set_reader(words), "node binary, shingles array<long>").withColumn("n", F.size("shingles").cast("long"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY, id_col: str = "doc_id", text_col: str = "text",
@@ -218,11 +229,11 @@ def _labels(nodes: DataFrame, source: DataFrame, percent: int, words: int) -> Da
 
     short = listed.where(F.col("members") <= SHORT_LIST).join(nodes.drop("row"), "node") \
         .groupBy("low").agg(F.collect_list(F.struct("node", "n", "sketch")).alias("entries"))
-    pairs = short.select("entries").mapInArrow(_pair_finder(percent), "a binary, b binary").distinct().checkpoint(eager=True)
+    pairs = short.select("entries").mapInArrow(_pair_finder(percent), "a binary, b binary").distinct()
 
     crowded = listed.where(F.col("members") > SHORT_LIST)
     crowd = nodes.join(crowded.select("node").distinct(), "node", "left_semi")
-    counted = _shared_sizes(_sets_of(crowd, source, words), [])
+    counted = _shared_sizes(_sets_of(crowd, source, words))
     able = counted.where(100 * F.col("shared") >= percent * F.col("n")).select("node", "n", "shared").checkpoint(eager=True)
     together = crowded.join(able, "node").select("low", "node")
     heads = together.groupBy("low").agg(F.min("node").alias("head"))
@@ -230,43 +241,39 @@ def _labels(nodes: DataFrame, source: DataFrame, percent: int, words: int) -> Da
 
     groups = graphs.components(pairs.union(ties.distinct()))
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    grouped = groups.join(sizes, "component").withColumnRenamed("component", "group").checkpoint(eager=True)
-    sets = _sets_of(nodes.join(grouped, "node", "left_semi"), source, words) \
-        .join(grouped, "node").checkpoint(eager=True)
+    grouped = groups.join(sizes, "component").withColumnRenamed("component", "group") \
+        .join(nodes.select("node", "row", "n"), "node").join(able.select("node", "shared"), "node", "left").checkpoint(eager=True)
 
     blocks = F.ceil(F.col("size") / BLOCK)
-    one = sets.withColumns({"block": F.pmod(F.xxhash64("node"), blocks), "typical": F.lit(False)})
+    members = grouped.withColumns({"block": F.pmod(F.xxhash64("node"), blocks), "typical": F.lit(False)})
     within = F.col("size") > BLOCK
-    if groups_over(grouped, BLOCK):
-        large = sets.where(within)
-        weighed = _shared_sizes(large, ["group"]).checkpoint(eager=True)
+    crowds = not grouped.where(within).isEmpty()
+    if crowds:
+        large = grouped.where(within).withColumn("shared", F.coalesce("shared", "n"))
         # The most typical node shares most of its shingles; it sits in every block.
-        centres = weighed.groupBy("group").agg(F.max(F.struct((F.col("shared") / F.col("n")).alias("part"), "n", "node")).alias("x")) \
+        centres = large.groupBy("group").agg(F.max(F.struct((F.col("shared") / F.col("n")).alias("part"), "n", "node")).alias("x")) \
             .select(F.col("x.node").alias("centre"))
-        one = one.unionByName(large.join(centres, F.col("node") == F.col("centre")).withColumns(
+        members = members.unionByName(large.join(centres, F.col("node") == F.col("centre")).withColumns(
             {"block": F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)), "typical": F.lit(True)}).drop("centre"))
-    found = one.select("group", "block", "node", "n", "size", "typical", "shingles") \
-        .groupBy("group", "block").applyInArrow(_block_linker(percent), "node binary, component binary, size long").checkpoint(eager=True)
+    found = _texts_of(members.drop("shared"), source).groupBy("group", "block").applyInArrow(
+        _block_linker(percent, words), "node binary, component binary, size long").checkpoint(eager=True)
     done = found.where(~within).select("node", "component")
-    if not groups_over(grouped, BLOCK):
+    if not crowds:
         return done
     joined = graphs.components(found.where(within).select(F.col("node").alias("a"), F.col("component").alias("b")))
-    return done.union(_remaining(weighed, joined, large, centres, percent))
-
-
-def groups_over(grouped: DataFrame, size: int) -> bool:
-    return not grouped.where(F.col("size") > size).isEmpty()
+    return done.union(_remaining(large, joined, source, centres, percent, words))
 
 
-def _remaining(weighed: DataFrame, labels: DataFrame, sets: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
+def _remaining(large: DataFrame, labels: DataFrame, source: DataFrame, centres: DataFrame, percent: int,
+               words: int) -> DataFrame:
     """Labels of large groups after the links that their blocks could not show.
 
-    Two sets can share no more than either shares with the whole group, which
-    bounds the size of a possible partner.  Nodes connected with the group's
+    Two sets can share no more than either shares with other crowded texts,
+    which bounds the size of a possible partner.  Nodes connected with the group's
     centre need no link among each other.
     """
     s = percent / 100
-    placed = weighed.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = large.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     main = placed.join(centres, F.col("node") == F.col("centre"), "left_semi").select("group", F.col("component").alias("main"))
     placed = placed.join(main, "group").withColumn("inside", F.col("component") == F.col("main")).drop("main").checkpoint(eager=True)
 
@@ -280,14 +287,19 @@ def _remaining(weighed: DataFrame, labels: DataFrame, sets: DataFrame, centres:
     both = s / (1 + s) * (F.col("m") + F.col("n")) - 1e-6
     pairs = placed.withColumn("band", band(F.col("n"))).join(apart, ["group", "band"]) \
         .where((F.col("c") != F.col("component")) & (F.least("shared", "held") >= both)) \
-        .select("a", "c", F.col("node").alias("b"), F.col("component").alias("d"))
+        .select("a", "c", F.col("node").alias("b"), F.col("component").alias("d")).checkpoint(eager=True)
+    placed = placed.select("node", "row", "component")
+    if pairs.isEmpty():
+        return placed.drop("row")
+    asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    sets = _sets_of(placed.join(asked, "node"), source, words).checkpoint(eager=True)
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     late = pairs.join(left, "a").join(right, "b") \
         .where(100 * common >= percent * (F.size("x") + F.size("y") - common)) \
         .select(F.col("c").alias("a"), F.col("d").alias("b")).distinct().checkpoint(eager=True)
-    placed = placed.select("node", "component")
+    placed = placed.drop("row")
     if late.isEmpty():
         return placed
     merged = graphs.components(late).withColumnsRenamed({"node": "from", "component": "to"})
