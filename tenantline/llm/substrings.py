@@ -146,15 +146,15 @@ def _piece_lister(length: int, repeated, buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(repeated.value, dtype=np.uint8)
-        held: dict[tuple[int, int], tuple[int, bytes]] = {}
+        held: dict[tuple[int, int], tuple[int, int, bytes]] = {}
 
         def packed() -> pa.RecordBatch:
             keys = np.array([k for k, _ in held], dtype=np.uint64)
             return pa.RecordBatch.from_arrays([
                 pa.array((keys % np.uint64(buckets)).astype(np.int32)), pa.array(keys.view(np.int64)),
                 pa.array(np.array([h for _, h in held], dtype=np.uint64).view(np.int64)),
-                pa.array([i for i, _ in held.values()], pa.int64()), pa.array([p for _, p in held.values()], pa.binary())],
-                ["bucket", "key", "hash", "first_id", "piece"])
+                *[pa.array([x[i] for x in held.values()], pa.binary() if i == 2 else pa.int64()) for i in range(3)]],
+                ["bucket", "key", "hash", "first_id", "last_id", "piece"])
 
         for part, texts in tables.pieces(batches):
             runs = _Runs(texts, length)
@@ -163,8 +163,10 @@ def _piece_lister(length: int, repeated, buckets: int):
             for key, name, a, b, i in zip(runs.key.tolist(), runs.piece_hashes().tolist(), runs.first.tolist(),
                                           (runs.last + length).tolist(), ids[runs.text].tolist()):
                 known = held.get((key, name))
-                if known is None or i < known[0]:
-                    held[key, name] = (i, known[1] if known else runs.bytes[a:b])
+                if known is None:
+                    held[key, name] = (i, i, runs.bytes[a:b])
+                elif not known[0] <= i <= known[1]:
+                    held[key, name] = (min(i, known[0]), max(i, known[1]), known[2])
             if len(held) > _HELD_PIECES:
                 yield packed()
                 held = {}
@@ -235,10 +237,11 @@ def _earliest(length: int):
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        key, name, first = (table.column(c).to_numpy() for c in ("key", "hash", "first_id"))
+        key, name, first, final = (table.column(c).to_numpy() for c in ("key", "hash", "first_id", "last_id"))
         order = np.lexsort((first, name, key))
-        key, name, first = key[order], name[order], first[order]
+        key, name, first, final = key[order], name[order], first[order], final[order]
         fresh = np.r_[True, (key[1:] != key[:-1]) | (name[1:] != name[:-1])]
+        final = np.maximum.reduceat(final, np.flatnonzero(fresh))
         order, key, name, first = order[fresh], key[fresh], name[fresh], first[fresh]
         pieces = table.column("piece").combine_chunks().take(pa.array(order)).to_pylist()
         windows = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)) - length + 1
@@ -269,12 +272,14 @@ def _earliest(length: int):
                 heads = np.flatnonzero(np.r_[True, interval[1:] != interval[:-1]])
                 smallest = np.minimum.reduceat(least[spot], heads)
                 least[spot] = np.repeat(smallest, np.diff(np.r_[heads, len(spot)]))
+        # Pieces whose every holder has all their windows first take nothing away.
+        useful = np.minimum.reduceat(least, begins) < final
         change = np.r_[True, least[1:] != least[:-1]]
         change[begins] = True
-        runs = np.flatnonzero(change)
+        runs = np.flatnonzero(change & np.repeat(useful, windows))
         owner = np.searchsorted(begins, runs, side="right") - 1
-        lists = np.searchsorted(owner, np.arange(len(pieces) + 1)).astype(np.int32)
-        return pa.table({"key": pa.array(key), "hash": pa.array(name),
+        lists = np.r_[np.searchsorted(owner, np.flatnonzero(useful)), len(runs)].astype(np.int32)
+        return pa.table({"key": pa.array(key[useful]), "hash": pa.array(name[useful]),
                          "starts": pa.ListArray.from_arrays(pa.array(lists), pa.array((runs - begins[owner]).astype(np.int32))),
                          "ids": pa.ListArray.from_arrays(pa.array(lists), pa.array(least[runs]))})
 
@@ -322,7 +327,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
 
     buckets = 1 + total // _BYTES_PER_BUCKET
     earliest = source.mapInArrow(_piece_lister(length, repeated, buckets),
-                                 "bucket int, key long, hash long, first_id long, piece binary") \
+                                 "bucket int, key long, hash long, first_id long, last_id long, piece binary") \
         .groupBy("bucket").applyInArrow(_earliest(length), "key long, hash long, starts array<int>, ids array<long>")
     runs = source.mapInArrow(_run_lister(length, repeated), "id long, row long, key long, hash long, start int, windows int")
     parts = runs.join(earliest, ["key", "hash"]).where(F.exists("ids", lambda i: i < F.col("id"))).select(
