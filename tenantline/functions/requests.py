@@ -69,13 +69,16 @@ def recent_pattern(table: str = DEFAULT_TABLE) -> str:
 
 
 def wrapped_json(body: Column) -> Column:
-    """Parse ``[body]`` as a variant: null unless the body is strict JSON.
+    """Parse the body as the first element of a variant array: null unless it is one strict JSON value.
 
     ``try_parse_json`` rejects single quotes, repeated keys and trailing commas
-    but accepts trailing text after the first value; wrapping the body in an
-    array turns trailing text into a syntax error or a second element.
+    but accepts trailing text after the first value.  The body is therefore
+    followed by its own hash, which is the second element only if nothing
+    closes the array or adds a value before it.
     """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    seal = F.sha2(body, 256)
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')))
+    return F.when(F.try_variant_get(parsed, "$[1]", "string") == seal, parsed)
 
 
 def json_object_valid(wrapped: Column) -> Column:
@@ -84,7 +87,6 @@ def json_object_valid(wrapped: Column) -> Column:
     return F.coalesce(
         wrapped.isNotNull()
         & first.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
         & F.schema_of_variant(first).startswith("OBJECT"),
         F.lit(False),
     )

@@ -46,7 +46,7 @@ def batch_by_size(rows: DataFrame, key: str = "tenant_id", size: int = BATCH_SIZ
     keyed = rows.where(F.col(key).isNotNull()).select(*cols)
     numbered = number_within(keyed, [key], ascending(order_cols), out="_tl_pos")
     return (
-        numbered.withColumn("batch_no", F.floor(F.col("_tl_pos") / size).cast("bigint"))
+        numbered.withColumn("batch_no", F.expr(f"_tl_pos div {size}"))
         .groupBy(key, "batch_no")
         .agg(F.count(F.lit(1)).cast("int").alias("n_rows"),
              F.min(landed).alias(f"first_{landed}"),
@@ -57,7 +57,7 @@ def batch_by_size(rows: DataFrame, key: str = "tenant_id", size: int = BATCH_SIZ
 def payload_batches(numbered: DataFrame, keys: Sequence[str], position: str,
                     size: int = BATCH_SIZE, json_col: str = "json") -> DataFrame:
     """Group numbered JSON records into ``(keys..., batch_no, n_rows, payload)``."""
-    batched = numbered.withColumn("batch_no", F.floor(F.col(position) / size).cast("bigint"))
+    batched = numbered.withColumn("batch_no", F.expr(f"`{position}` div {size}"))
     return batched.groupBy(*keys, "batch_no").agg(
         F.count(F.lit(1)).cast("int").alias("n_rows"),
         ordered_json_array(F.struct(F.col(position).alias("pos"), F.col(json_col).alias("json")))
@@ -77,7 +77,7 @@ def tenant_row_groups(rows: DataFrame, key: str = "tenant_id", part_rows: int =
     keyed = rows.where(F.col(key).isNotNull())
     cols = keyed.columns
     numbered = number_within(keyed, [key], ascending(order_cols), out="_tl_pos")
-    parted = numbered.withColumn("part", F.floor(F.col("_tl_pos") / part_rows).cast("bigint"))
+    parted = numbered.withColumn("part", F.expr(f"_tl_pos div {part_rows}"))
     ordered = F.array_sort(F.collect_list(F.struct(
         F.col("_tl_pos").alias("pos"), F.struct(*[F.col(f"`{c}`") for c in cols]).alias("row"))))
     return parted.groupBy(key, "part").agg(

@@ -96,9 +96,13 @@ def approx_hot_tenants(rows: DataFrame, min_share: float = 0.01, key: str = KEY)
         (F.col("est_rows") / total.cast("double")).alias("est_share"))
 
 
-def approx_distinct(df: DataFrame, col: str, lg_k: int = 12) -> DataFrame:
-    """One-row estimate of the distinct non-null values of ``col`` (HLL sketch)."""
-    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).alias("est"))
+def approx_distinct(df: DataFrame, col: str, lg_k: int = 14) -> DataFrame:
+    """One-row estimate of the distinct non-null values of ``col`` (HLL sketch).
+
+    The sketch skips empty strings, so every value gets a letter in front.
+    """
+    value = F.concat(F.lit("v"), F.col(col).cast("string"))
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias("est"))
 
 
 def nearest_rank_quantiles(values: DataFrame, col: str, qs=(0.5, 0.9, 0.99)) -> DataFrame:

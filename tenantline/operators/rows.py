@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from tenantline.operators.sequence import number_within
 
-# Largest k answered by a bounded in-memory top-k; larger k numbers the rows.
-TOP_K_IN_MEMORY = 100_000
 
 
 def resolve_columns(df: DataFrame, names: Sequence[str] | str) -> list[str]:
@@ -103,19 +101,15 @@ def limit_top_k(df: DataFrame, keys: Sequence[tuple[str, bool]], k: int,
                 out: str = "rank") -> DataFrame:
     """The first ``k`` rows in the stated order with their rank ``1..k``.
 
-    Small ``k`` uses a top-k (each partition keeps k rows, one task merges
-    them); a ``k`` beyond :data:`TOP_K_IN_MEMORY` numbers all rows instead, so
-    memory never grows with ``k``.
+    Every partition keeps its own first ``k`` rows before anything is shuffled,
+    and only those are put in order and numbered, range by range.
     """
     if k < 0:
         raise ValueError("k must be >= 0")
-    spec = sort_spec(df, keys)
     if k == 0:
-        return order_by(df, keys, out).where(F.lit(False)).select(
-            F.col(out).cast("int").alias(out), *[F.col(f"`{c}`") for c in df.columns])
-    if k <= TOP_K_IN_MEMORY:
-        top = df.orderBy(*spec).limit(k)
-        ranked = top.withColumn(out, F.row_number().over(Window.orderBy(*spec)))
-    else:
-        ranked = order_by(df, keys, out).where(F.col(out) <= k)
+        return df.limit(0).select(F.lit(0).alias(out), *[F.col(f"`{c}`") for c in df.columns])
+    first = Window.partitionBy("_tl_part").orderBy(*sort_spec(df, keys))
+    candidates = df.withColumn("_tl_part", F.spark_partition_id()).withColumn("_tl_row", F.row_number().over(first)) \
+        .where(F.col("_tl_row") <= k).drop("_tl_part", "_tl_row")
+    ranked = order_by(candidates, keys, out).where(F.col(out) <= k)
     return ranked.select(F.col(out).cast("int").alias(out), *[F.col(f"`{c}`") for c in df.columns])

@@ -238,7 +238,12 @@ def lookup_aggregates(requests: DataFrame, rows: DataFrame, key: str = KEY) -> D
         names[(func, arg)] = name
         col = F.lit(1) if arg == "*" else F.col(f"`{fields[arg].name}`")
         agg = {"COUNT": F.count, "MIN": F.min, "MAX": F.max, "SUM": F.sum, "AVG": F.avg}[func]
-        aggs.append(agg(col).alias(name))
+        if func in ("SUM", "AVG") and isinstance(fields[arg].dataType, (T.IntegralType, T.DecimalType)):
+            # Summed as wide decimals: no overflow, and an average keeps all its digits.
+            exact = F.sum(col.cast("decimal(20,0)") if isinstance(fields[arg].dataType, T.IntegralType) else col)
+            aggs.append((exact if func == "SUM" else exact.cast("double") / F.nullif(F.count(col), F.lit(0))).alias(name))
+        else:
+            aggs.append(agg(col).alias(name))
     valid_items = F.array(*[F.lit(i) for i in norm]) if norm else F.array().cast("array<string>")
     reqs = reqs.where(F.forall("_tl_items", lambda x: F.array_contains(valid_items, x)))
     if not aggs:
@@ -274,6 +279,13 @@ def clause_rejects(fields: DataFrame, rows: DataFrame) -> DataFrame:
     known = F.forall(items, lambda x: F.array_contains(all_cols, F.lower(x)))
     star = F.trim(F.col("select_list")) == F.lit("*")
     aggs = F.forall(items, lambda x: x.rlike(_AGG_RE))
+    numeric = F.array(*[F.lit(f.name.lower()) for f in rows.schema.fields if isinstance(f.dataType, _NUMERIC)])
+
+    def computable(item):
+        func, arg = F.upper(F.regexp_extract(item, _AGG_RE, 1)), F.lower(F.regexp_extract(item, _AGG_RE, 2))
+        return F.when(arg == "*", func == "COUNT").otherwise(
+            ~func.isin("SUM", "AVG") | ~F.array_contains(all_cols, arg) | F.array_contains(numeric, arg))
+
     agg_cols = F.forall(items, lambda x: F.array_contains(
         F.array_union(all_cols, F.array(F.lit("*"))),
         F.lower(F.regexp_extract(x, _AGG_RE, 2))))
@@ -284,7 +296,7 @@ def clause_rejects(fields: DataFrame, rows: DataFrame) -> DataFrame:
     recent_ok = recent_requests(fields).select("message_id", F.lit(True).alias("_tl_ok"))
     tagged = fields.join(recent_ok, "message_id", "left")
     reason = (
-        F.when(~(star | plain | aggs), F.lit("unsupported_clause"))
+        F.when(~(star | plain | (aggs & F.forall(items, computable))), F.lit("unsupported_clause"))
         .when((plain & ~known) | (aggs & ~agg_cols) | ~keys_known, F.lit("unknown_column"))
         .when((F.col("type") == "recent_changes") & F.col("_tl_ok").isNull(),
               F.lit("unsupported_clause")))

@@ -68,3 +68,23 @@ def test_size_or_time_cuts():
     assert sizes([("a", 0, 250)]) == [100, 100, 50]
     assert sizes([("a", 0, 60), ("b", 500_000, 60)]) == [100, 20]
     assert sizes([("a", 0, 60), ("b", 1_000_000, 60)]) == [60, 60]
+
+
+def test_hot_tenant_spreads_over_partitions(spark, monkeypatch):
+    from tenantline.plans import export
+
+    monkeypatch.setattr(export, "CHUNK_ROWS", 50)
+    schema = "tenant_id string, id long, version int, ingested_at timestamp"
+    hot = spark.range(2000).selectExpr("'hot' tenant_id", "id", "1 version", "timestamp_seconds(id) ingested_at")
+    requests = spark.createDataFrame([("m1", "hot"), ("m2", "hot")], "message_id string, tenant_id string") \
+        .selectExpr("*", "timestamp_seconds(1) requested_at")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = export.export_sequence(requests, spark.createDataFrame(hot.collect(), schema))
+        spread = rows.selectExpr("spark_partition_id() p", "seq").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted(r.seq for r in spread) == list(range(4000))
+    assert len({r.p for r in spread}) > 3

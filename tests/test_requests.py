@@ -112,3 +112,13 @@ def test_long_sort_key_list_is_linear(spark):
     got = {r.message_id: r for r in intake.request_fields(df).collect()}
     assert "m" not in got
     assert got["n"].order_by == "a DESC,b, c ASC ,d"
+
+
+def test_text_after_the_json_value_is_refused(spark):
+    from tenantline.functions.requests import json_object_valid, wrapped_json
+
+    good = '{"query":"SELECT 1"}'
+    bodies = [good, f" {good}\n", good + "]", good + "] x", good + "},0] ", good + ",0", good + ' {"a":1}', "[]", "", None]
+    frame = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    kept = frame.where(json_object_valid(wrapped_json(frame.body))).select("i").collect()
+    assert sorted(r.i for r in kept) == [0, 1]
