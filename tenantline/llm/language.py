@@ -27,8 +27,8 @@ from tenantline.llm import tables
 UNKNOWN = "und"
 #: The fitted sample: excerpts of labelled texts, and letters in all, shared by the languages.
 EXCERPT = 400
-SAMPLE_LETTERS = 160_000
-LETTERS_PER_LANGUAGE = 40_000
+SAMPLE_LETTERS = 80_000
+LETTERS_PER_LANGUAGE = 16_000
 ALPHABET = 120
 ROW = 512
 
@@ -83,15 +83,15 @@ class Model:
             table = _automaton([c for x in coded for c in (*x, 0)], self.width)
             table[:, :2] = -1
             root = np.where(table[0] >= 0, table[0], 0)
-            moves = np.where(table >= 0, table + base, ~(root + base))
-            moves[:, 0] = np.arange(len(table)) + base
+            # Stored as offsets into the flat table; a dead end holds the complement.
+            moves = np.where(table >= 0, (table + base) * self.width, ~((root + base) * self.width)).astype(np.int32)
+            moves[:, 0] = (np.arange(len(table)) + base) * self.width
             parts.append(moves)
             self.roots.append(base * self.width)
             self.weights.append(np.log2(2 + sum(map(len, coded))))
             base += len(table)
         if parts:
-            moves = np.concatenate(parts).astype(np.int64)
-            self.moves = np.where(moves >= 0, moves * self.width, ~(~moves * self.width)).astype(np.int32).ravel()
+            self.moves = np.concatenate(parts).ravel()
 
     def _code(self, text: str) -> list[int]:
         return [self.symbols.get(c, 1 if c.isalpha() else 2) for c in text]
