@@ -44,6 +44,11 @@ def span_hashes(sums: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.nd
     return (sums[ends] - sums[begins]) * _powers(_BACK, len(sums))[begins]
 
 
+def rolling_hashes(sums: np.ndarray, length: int) -> np.ndarray:
+    """:func:`span_hashes` of every stretch of ``length`` bytes."""
+    return (sums[length:] - sums[:-length]) * _powers(_BACK, len(sums))[:len(sums) - length]
+
+
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 

@@ -68,8 +68,7 @@ class _Runs:
         if not fits.any():
             return
         seed = min(SEED, length)
-        starts = np.arange(len(data) - seed + 1)
-        keys = _slide_min(shingles.mix(shingles.span_hashes(self.sums, starts, starts + seed)), length - seed + 1)
+        keys = _slide_min(shingles.mix(shingles.rolling_hashes(self.sums, seed)), length - seed + 1)
         numbers, first, stop = np.flatnonzero(fits), begins[fits], ends[fits] - length + 1
         change = np.zeros(len(keys) + 1, dtype=bool)
         change[1:-1] = keys[1:] != keys[:-1]

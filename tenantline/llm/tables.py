@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
-#: Characters of text that a task holds as Python objects at a time.
-PIECE_CHARS = 2_000_000
+#: Characters of text that a task works on at a time; numpy is fastest while its arrays fit a core's cache.
+PIECE_CHARS = 200_000
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
