@@ -36,7 +36,7 @@ SEED = 20
 #: apart, more runs are looked at and the result stays the same.
 FILTER_BITS = 27
 _KEYS_PER_BUCKET = 4_000_000
-_BYTES_PER_BUCKET = 8_000_000
+_BYTES_PER_BUCKET = 4_000_000
 _SHARD = 1 << 18
 _HELD_PIECES = 300_000
 _END = 255  # ends each piece; no UTF-8 text holds this byte
@@ -83,8 +83,16 @@ class _Runs:
         self.text, self.first, self.last, self.key = (x[mask] for x in (self.text, self.first, self.last, self.key))
 
     def piece_hashes(self) -> np.ndarray:
-        ends = self.last + self.length
-        return shingles.mix(shingles.span_hashes(self.sums, self.first, ends) + (ends - self.first).astype(np.uint64))
+        return _piece_hashes(self.sums, self.first, self.last + self.length)
+
+
+def _piece_hashes(sums: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return shingles.mix(shingles.span_hashes(sums, begins, ends) + (ends - begins).astype(np.uint64))
+
+
+def _short(keys: np.ndarray) -> np.ndarray:
+    """Half of each key: beside a piece's own hash it is enough, and it travels lighter."""
+    return (keys >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _key_lister(length: int, bucket_bits: int):
@@ -150,10 +158,9 @@ def _piece_lister(length: int, repeated, buckets: int):
         def packed() -> pa.RecordBatch:
             keys = np.array([k for k, _ in held], dtype=np.uint64)
             return pa.RecordBatch.from_arrays([
-                pa.array((keys % np.uint64(buckets)).astype(np.int32)), pa.array(keys.view(np.int64)),
-                pa.array(np.array([h for _, h in held], dtype=np.uint64).view(np.int64)),
+                pa.array((keys % np.uint64(buckets)).astype(np.int32)), pa.array(_short(keys)),
                 *[pa.array([x[i] for x in held.values()], pa.binary() if i == 2 else pa.int64()) for i in range(3)]],
-                ["bucket", "key", "hash", "first_id", "last_id", "piece"])
+                ["bucket", "key", "first_id", "last_id", "piece"])
 
         for part, texts in tables.pieces(batches):
             runs = _Runs(texts, length)
@@ -236,13 +243,19 @@ def _earliest(length: int):
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        key, name, first, final = (table.column(c).to_numpy() for c in ("key", "hash", "first_id", "last_id"))
+        key, first, final = (table.column(c).to_numpy() for c in ("key", "first_id", "last_id"))
+        listed, names = table.column("piece").to_pylist(), []
+        for i in range(0, len(listed), 3000):
+            ends = np.cumsum(np.fromiter(map(len, listed[i:i + 3000]), dtype=np.int64))
+            sums = shingles.prefix_sums(np.frombuffer(b"".join(listed[i:i + 3000]), dtype=np.uint8))
+            names.append(_piece_hashes(sums, np.r_[0, ends[:-1]], ends))
+        name = np.concatenate(names).view(np.int64)
         order = np.lexsort((first, name, key))
         key, name, first, final = key[order], name[order], first[order], final[order]
         fresh = np.r_[True, (key[1:] != key[:-1]) | (name[1:] != name[:-1])]
         final = np.maximum.reduceat(final, np.flatnonzero(fresh))
         order, key, name, first = order[fresh], key[fresh], name[fresh], first[fresh]
-        pieces = table.column("piece").combine_chunks().take(pa.array(order)).to_pylist()
+        pieces = [listed[i] for i in order.tolist()]
         windows = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)) - length + 1
         begins = np.cumsum(windows) - windows
         least = np.repeat(first, windows)
@@ -295,7 +308,7 @@ def _run_lister(length: int, repeated):
             runs.keep(_hit(bits, runs.key))
             at = pa.array(runs.text)
             yield pa.RecordBatch.from_arrays([
-                part.column(0).take(at), part.column(2).take(at), pa.array(runs.key.view(np.int64)),
+                part.column(0).take(at), part.column(2).take(at), pa.array(_short(runs.key)),
                 pa.array(runs.piece_hashes().view(np.int64)),
                 pa.array((runs.first - runs.begins[runs.text]).astype(np.int32)),
                 pa.array((runs.last - runs.first + 1).astype(np.int32))], ["id", "row", "key", "hash", "start", "windows"])
@@ -326,9 +339,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
 
     buckets = 1 + total // _BYTES_PER_BUCKET
     earliest = source.mapInArrow(_piece_lister(length, repeated, buckets),
-                                 "bucket int, key long, hash long, first_id long, last_id long, piece binary") \
-        .groupBy("bucket").applyInArrow(_earliest(length), "key long, hash long, starts array<int>, ids array<long>")
-    runs = source.mapInArrow(_run_lister(length, repeated), "id long, row long, key long, hash long, start int, windows int")
+                                 "bucket int, key int, first_id long, last_id long, piece binary") \
+        .groupBy("bucket").applyInArrow(_earliest(length), "key int, hash long, starts array<int>, ids array<long>")
+    runs = source.mapInArrow(_run_lister(length, repeated), "id long, row long, key int, hash long, start int, windows int")
     parts = runs.join(earliest, ["key", "hash"]).where(F.exists("ids", lambda i: i < F.col("id"))).select(
         "row", "id", "start", "windows", F.posexplode("ids").alias("k", "earlier"), "starts") \
         .where(F.col("earlier") < F.col("id"))
