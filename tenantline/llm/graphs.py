@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -12,7 +12,8 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has ``a`` and ``b`` of any type that can be ordered.  Every round
     each node takes the smallest label among its neighbours and then that
     label's own label, so that labels travel in leaps; rounds end when none
-    changes.  Labels are written to the checkpoint folder each round.
+    changes.  Labels are written to the checkpoint folder each round, and changes
+    are counted while they are written.
     """
     both = links.select("a", "b").union(links.select("b", "a")).where(F.col("a") != F.col("b")) \
         .distinct().checkpoint(eager=True)
@@ -24,8 +25,10 @@ def components(links: DataFrame) -> DataFrame:
             .unionByName(told, allowMissingColumns=True) \
             .groupBy("node").agg(F.min("component").alias("component"), F.max("old").alias("old"))
         jump = labels.select(F.col("node").alias("via"), F.col("component").alias("further"))
-        new = heard.join(jump, F.col("component") == F.col("via")).select(
-            "node", F.least("component", "further").alias("component"), "old").checkpoint(eager=True)
-        labels = new.select("node", "component")
-        if new.where(F.col("component") != F.col("old")).isEmpty():
+        changes = Observation()
+        labels = heard.join(jump, F.col("component") == F.col("via")) \
+            .select("node", F.least("component", "further").alias("component"), "old") \
+            .observe(changes, F.count_if(F.col("component") != F.col("old")).alias("n")) \
+            .select("node", "component").checkpoint(eager=True)
+        if not changes.get["n"]:
             return labels

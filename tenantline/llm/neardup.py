@@ -260,7 +260,12 @@ def _labels(nodes: DataFrame, source: DataFrame, percent: int, words: int) -> Da
     done = found.where(~within).select("node", "component")
     if not crowds:
         return done
-    joined = graphs.components(found.where(within).select(F.col("node").alias("a"), F.col("component").alias("b")))
+    # Blocks of a group have only its centre in common, so links meet there alone.
+    parts = found.where(within).select("node", "component")
+    met = parts.join(centres, F.col("node") == F.col("centre")).select("centre", F.col("component").alias("from")).distinct()
+    met = met.join(met.groupBy("centre").agg(F.min("from").alias("to")), "centre").select("from", "to")
+    joined = parts.join(met, F.col("component") == F.col("from"), "left") \
+        .groupBy("node").agg(F.min(F.coalesce("to", "component")).alias("component"))
     return done.union(_remaining(large, joined, source, centres, percent, words))
 
 
