@@ -13,20 +13,21 @@ def components(links: DataFrame) -> DataFrame:
     each node takes the smallest label among its neighbours and then that
     label's own label, so that labels travel in leaps; rounds end when none
     changes.  Labels are written to the checkpoint folder each round, and changes
-    are counted while they are written.
+    are counted while they are written.  Joins are merges at every size, so that no
+    labels pass through the driver.
     """
     both = links.select("a", "b").union(links.select("b", "a")).where(F.col("a") != F.col("b")) \
         .distinct().checkpoint(eager=True)
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select(
         "node", F.least("node", "near").alias("component")).checkpoint(eager=True)
     while True:
-        told = both.join(labels, F.col("a") == F.col("node")).select(F.col("b").alias("node"), "component")
+        told = both.join(labels.hint("merge"), F.col("a") == F.col("node")).select(F.col("b").alias("node"), "component")
         heard = labels.select("node", "component", F.col("component").alias("old")) \
             .unionByName(told, allowMissingColumns=True) \
             .groupBy("node").agg(F.min("component").alias("component"), F.max("old").alias("old"))
         jump = labels.select(F.col("node").alias("via"), F.col("component").alias("further"))
         changes = Observation()
-        labels = heard.join(jump, F.col("component") == F.col("via")) \
+        labels = heard.join(jump.hint("merge"), F.col("component") == F.col("via")) \
             .select("node", F.least("component", "further").alias("component"), "old") \
             .observe(changes, F.count_if(F.col("component") != F.col("old")).alias("n")) \
             .select("node", "component").checkpoint(eager=True)
