@@ -77,6 +77,16 @@ def late_rows(df: DataFrame, max_lag_s: float = 3600.0, changed: str = "updated_
             .where(F.col("lag_s") > F.lit(float(max_lag_s))))
 
 
+def unreachable_rows(df: DataFrame, key: str = "tenant_id") -> DataFrame:
+    """Rows that no lookup can export: requests name tenants by ASCII letters, digits and hyphens.
+
+    ``reason`` is ``no_tenant`` for a null key, ``invalid_key`` for one with other
+    characters or none.  Repeated rows stay.
+    """
+    reason = F.when(F.col(key).isNull(), "no_tenant").when(~F.col(key).rlike(r"\A[A-Za-z0-9-]+\z"), "invalid_key")
+    return df.select("id", key, "version", "ingested_at", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def sort_spec(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> list[Column]:
     """Sort expressions for ``(name, descending)`` pairs; null is the smallest value."""
     out = []

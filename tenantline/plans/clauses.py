@@ -15,6 +15,7 @@ hot tenant nor a request without LIMIT lands in a single task.
 from __future__ import annotations
 
 import re
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,7 +27,7 @@ from tenantline.operators import intake
 from tenantline.operators.batching import BATCH_SIZE, ORDER_COLUMNS, payload_batches
 from tenantline.operators.rows import cutoff
 from tenantline.operators.sequence import number_within
-from tenantline.session import materialize
+from tenantline.session import materialize, scratch_path
 
 KEY = "tenant_id"
 AS_OF_TEXT = "2026-07-01 00:00:00+00:00"
@@ -152,7 +153,7 @@ def recent_requests(fields: DataFrame) -> DataFrame:
     optional ``LIMIT n``; the select list must be ``*``.
     """
     tail = F.trim(F.col("tail"))
-    pat = r"(?is)\A(?:ORDER\s+BY\s+(.+?))?(?:\s*LIMIT\s+([0-9]+))?\z"
+    pat = r"(?is)\A(?:ORDER\s+BY\s+(.+?))?(?:(?:\A|\s+)LIMIT\s+([0-9]+))?\z"
     shaped = fields.where((F.col("type") == "recent_changes") & F.col("days").isNotNull()
                           & (F.trim(F.col("select_list")) == "*") & tail.rlike(pat))
     return shaped.select(
@@ -289,15 +290,17 @@ def clause_rejects(fields: DataFrame, rows: DataFrame) -> DataFrame:
     agg_cols = F.forall(items, lambda x: F.array_contains(
         F.array_union(all_cols, F.array(F.lit("*"))),
         F.lower(F.regexp_extract(x, _AGG_RE, 2))))
-    keys = F.transform(F.split(F.coalesce(F.col("order_by"), F.lit("")), _SPLIT),
-                       lambda k: F.lower(F.split(F.trim(k), r"\s+")[0]))
-    keys_known = F.col("order_by").isNull() | F.forall(
-        keys, lambda k: F.array_contains(all_cols, k))
-    recent_ok = recent_requests(fields).select("message_id", F.lit(True).alias("_tl_ok"))
+    recent_ok = recent_requests(fields).select(
+        "message_id", F.col("order_by").alias("_tl_recent_keys"), F.lit(True).alias("_tl_ok"))
     tagged = fields.join(recent_ok, "message_id", "left")
+    sort_keys = F.coalesce("order_by", "_tl_recent_keys")
+    key_re = r"(?i)\A\s*(\S+)(?:\s+(?:ASC|DESC))?\s*\z"
+    keys_known = sort_keys.isNull() | F.forall(F.split(sort_keys, _SPLIT), lambda k: F.array_contains(
+        all_cols, F.lower(F.regexp_extract(k, key_re, 1))))
+    # The order of rows does not matter to aggregates, so their sort keys are not judged.
     reason = (
         F.when(~(star | plain | (aggs & F.forall(items, computable))), F.lit("unsupported_clause"))
-        .when((plain & ~known) | (aggs & ~agg_cols) | ~keys_known, F.lit("unknown_column"))
+        .when((plain & ~known) | (aggs & ~agg_cols) | (~aggs & ~keys_known), F.lit("unknown_column"))
         .when((F.col("type") == "recent_changes") & F.col("_tl_ok").isNull(),
               F.lit("unsupported_clause")))
     return tagged.select("message_id", reason.alias("reason")).where(F.col("reason").isNotNull())
@@ -326,7 +329,25 @@ def run_requests(messages: DataFrame, rows: DataFrame, key: str = KEY,
         "message_id", "kind", "seq", "json")
 
 
-# ---- jobs -----------------------------------------------------------------------
+def run_request_outcomes(messages: DataFrame, rows: DataFrame, rejects_path: str, key: str = KEY,
+                         as_of=AS_OF_TEXT) -> DataFrame:
+    """Every admitted request once: ``answered``, ``empty`` or ``rejected``, with its row count.
+
+    Columns: message_id, type, outcome, n_rows.  Rejected requests are written to
+    ``rejects_path`` with their reason.
+    """
+    fields = materialize(intake.request_fields(messages))
+    clause_rejects(fields, rows).write.parquet(rejects_path)
+    rejects = rows.sparkSession.read.parquet(rejects_path)
+    counts = run_requests(messages, rows, key, as_of).where(F.col("kind") != "rejected") \
+        .groupBy("message_id").agg(F.count(F.lit(1)).alias("_tl_n"))
+    n_rows = F.coalesce("_tl_n", F.lit(0))
+    outcome = F.when(F.col("reason").isNotNull(), "rejected").when(n_rows > 0, "answered").otherwise("empty")
+    return fields.join(rejects, "message_id", "left").join(counts, "message_id", "left").select(
+        "message_id", "type", outcome.alias("outcome"), n_rows.cast("bigint").alias("n_rows"))
+
+
+# ---- jobs-----------------------------------------------------------------------
 
 def _inputs(spark, folder):
     from tenantline.plans import jobs
@@ -356,6 +377,12 @@ def run_requests_job(spark, folder):
     return run_requests(msgs, rows)
 
 
+def run_request_outcomes_job(spark, folder):
+    """What became of each admitted request; rejects are written beside the checkpoints."""
+    msgs, rows = _inputs(spark, folder)
+    return run_request_outcomes(msgs, rows, scratch_path(spark, f"request-rejects-{uuid.uuid4().hex}"))
+
+
 def tenant_export_with_clauses_job(spark, folder, size: int = BATCH_SIZE):
     """Clause-honouring answers delivered as per-tenant JSON array batches.
 

@@ -282,6 +282,11 @@ def latest_records_job(spark, folder):
     return profile.latest_records(businesses(spark, folder))
 
 
+def unreachable_rows_job(spark, folder):
+    """Rows whose tenant key no lookup request can name."""
+    return rowops.unreachable_rows(businesses(spark, folder))
+
+
 def hot_tenants_job(spark, folder, min_share: float = 0.01):
     return profile.hot_tenants(businesses(spark, folder), min_share)
 

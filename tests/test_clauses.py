@@ -131,6 +131,36 @@ def test_sql_query_over_a_stream(spark, data_dir):
     assert not clauses.sql_query_job(spark, folder).isStreaming
 
 
+def test_every_admitted_request_has_one_outcome(spark, folder, tmp_path):
+    rows = jobs.businesses(spark, folder)
+    tenant = rows.where("tenant_id rlike '^[A-Za-z0-9-]+$'").first().tenant_id
+    owned = rows.where(rows.tenant_id == tenant).count()
+    recent = "SELECT * FROM bronze.businesses WHERE (updated_at >= CURRENT_TIMESTAMP - INTERVAL '%s' DAY ) %s;"
+    lookup = "SELECT %s FROM bronze.businesses WHERE tenant_id = '" + tenant + "'%s"
+    # Requests made up for the test, with the outcome and row count of each.
+    cases = [(lookup % ("*", ""), "answered", owned), (lookup % ("COUNT(*)", " ORDER BY nope"), "answered", 1),
+             (lookup % ("SUM(id)", ""), "answered", 1), (lookup % ("SUM(name)", ""), "rejected", 0),
+             (lookup % ("MAX(*)", ""), "rejected", 0), (lookup % ("id", " ORDER BY nope"), "rejected", 0),
+             (lookup % ("nope", ""), "rejected", 0), (lookup % ("*", " LIMIT 0"), "empty", 0),
+             (recent % (9999, "LIMIT 3"), "answered", 3), (recent % (9999, "ORDER BY name desc LIMIT 2"), "answered", 2),
+             (recent % (9999, "ORDER BY nope"), "rejected", 0), (recent % (9999, "ORDER BY nameLIMIT 5"), "rejected", 0),
+             (recent % ("x", ""), "rejected", 0)]
+    at = dt.datetime(2026, 6, 1)
+    messages = spark.createDataFrame([(str(i), json.dumps({"query": q}), at, at, 1) for i, (q, _, _) in enumerate(cases)],
+                                     jobs.messages(spark, folder).schema)
+    out = clauses.run_request_outcomes(messages, rows, str(tmp_path / "rejects")).collect()
+    assert sorted((int(r.message_id), r.outcome, r.n_rows) for r in out) == [(i, o, n) for i, (_, o, n) in enumerate(cases)]
+    assert spark.read.parquet(str(tmp_path / "rejects")).where("reason is null").count() == 0
+
+
+def test_unreachable_rows(spark):
+    from tenantline.operators.rows import unreachable_rows
+
+    keys = [None, "", " a", "a_b", "é", "a\n", "a-1", "A", "a-1"]
+    rows = spark.createDataFrame([(i, k, 1, AS_OF) for i, k in enumerate(keys)], "id long, tenant_id string, version int, ingested_at timestamp")
+    assert {r.id: r.reason for r in unreachable_rows(rows).collect()} == {0: "no_tenant"} | dict.fromkeys(range(1, 6), "invalid_key")
+
+
 def test_run_requests_rejects_bad_clauses_only(spark, folder):
     from tenantline.operators import intake
 
