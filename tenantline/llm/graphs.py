@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tenantline.llm import tables
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node in a link.
@@ -15,10 +17,10 @@ def components(links: DataFrame) -> DataFrame:
     changes.  Labels are written to the checkpoint folder each round, and changes
     are counted while they are written.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).where(F.col("a") != F.col("b")) \
-        .distinct().checkpoint(eager=True)
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select(
-        "node", F.least("node", "near").alias("component")).checkpoint(eager=True)
+    both = tables.written(
+        links.select("a", "b").union(links.select("b", "a")).where(F.col("a") != F.col("b")).distinct())
+    labels = tables.written(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select(
+        "node", F.least("node", "near").alias("component")))
     while True:
         told = both.join(labels, F.col("a") == F.col("node")).select(F.col("b").alias("node"), "component")
         heard = labels.select("node", "component", F.col("component").alias("old")) \
@@ -26,9 +28,10 @@ def components(links: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.min("component").alias("component"), F.max("old").alias("old"))
         jump = labels.select(F.col("node").alias("via"), F.col("component").alias("further"))
         changes = Observation()
-        labels = heard.join(jump, F.col("component") == F.col("via")) \
-            .select("node", F.least("component", "further").alias("component"), "old") \
-            .observe(changes, F.count_if(F.col("component") != F.col("old")).alias("n")) \
-            .select("node", "component").checkpoint(eager=True)
+        labels = tables.written(
+            heard.join(jump, F.col("component") == F.col("via"))
+            .select("node", F.least("component", "further").alias("component"), "old")
+            .observe(changes, F.count_if(F.col("component") != F.col("old")).alias("n"))
+            .select("node", "component"))
         if not changes.get["n"]:
             return labels

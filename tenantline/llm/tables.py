@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
+from tenantline.session import checkpoint_dir
+
 #: Characters of text that a task works on at a time; numpy is fastest while its arrays fit a core's cache.
 PIECE_CHARS = 200_000
 
@@ -16,6 +19,18 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """``rows`` written beside the checkpoints and read again, for loops that join their own result.
+
+    A checkpoint keeps the size that its plan was estimated at.  Joins multiply
+    such estimates, so in a loop their digits double each round until they fill the
+    driver's memory.  A table that was read has the size of its files.
+    """
+    path = f"{checkpoint_dir(rows.sparkSession)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def with_id(kind: DataType, others: str) -> StructType:
     """A result schema: ``id`` of the given type, which may hold whole rows, then ``others``."""
     return StructType([StructField("id", kind), *StructType.fromDDL(others).fields])
