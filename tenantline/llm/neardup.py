@@ -234,7 +234,7 @@ def _labels(nodes: DataFrame, source: DataFrame, percent: int, words: int) -> Da
     crowded = listed.where(F.col("members") > SHORT_LIST)
     crowd = nodes.join(crowded.select("node").distinct(), "node", "left_semi")
     counted = _shared_sizes(_sets_of(crowd, source, words))
-    able = counted.where(100 * F.col("shared") >= percent * F.col("n")).select("node", "n", "shared").checkpoint(eager=True)
+    able = counted.where(100 * F.col("shared") >= percent * F.col("n")).select("node").checkpoint(eager=True)
     together = crowded.join(able, "node").select("low", "node")
     heads = together.groupBy("low").agg(F.min("node").alias("head"))
     ties = together.join(heads, "low").where("node != head").select(F.col("node").alias("a"), F.col("head").alias("b"))
@@ -242,20 +242,23 @@ def _labels(nodes: DataFrame, source: DataFrame, percent: int, words: int) -> Da
     groups = graphs.components(pairs.union(ties.distinct()))
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     grouped = groups.join(sizes, "component").withColumnRenamed("component", "group") \
-        .join(nodes.select("node", "row", "n"), "node").join(able.select("node", "shared"), "node", "left").checkpoint(eager=True)
+        .join(nodes.select("node", "row", "n"), "node").checkpoint(eager=True)
 
     blocks = F.ceil(F.col("size") / BLOCK)
     members = grouped.withColumns({"block": F.pmod(F.xxhash64("node"), blocks), "typical": F.lit(False)})
     within = F.col("size") > BLOCK
     crowds = not grouped.where(within).isEmpty()
     if crowds:
-        large = grouped.where(within).withColumn("shared", F.coalesce("shared", "n"))
+        # Counted over all nodes of large groups, so that it bounds what a node shares with any partner.
+        large = grouped.where(within)
+        held = _shared_sizes(_sets_of(large, source, words)).select("node", "shared").distinct()
+        large = large.join(held, "node").checkpoint(eager=True)
         # The most typical node shares most of its shingles; it sits in every block.
         centres = large.groupBy("group").agg(F.max(F.struct((F.col("shared") / F.col("n")).alias("part"), "n", "node")).alias("x")) \
             .select(F.col("x.node").alias("centre"))
-        members = members.unionByName(large.join(centres, F.col("node") == F.col("centre")).withColumns(
+        members = members.unionByName(large.drop("shared").join(centres, F.col("node") == F.col("centre")).withColumns(
             {"block": F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)), "typical": F.lit(True)}).drop("centre"))
-    found = _texts_of(members.drop("shared"), source).groupBy("group", "block").applyInArrow(
+    found = _texts_of(members, source).groupBy("group", "block").applyInArrow(
         _block_linker(percent, words), "node binary, component binary, size long").checkpoint(eager=True)
     done = found.where(~within).select("node", "component")
     if not crowds:
@@ -273,7 +276,7 @@ def _remaining(large: DataFrame, labels: DataFrame, source: DataFrame, centres:
                words: int) -> DataFrame:
     """Labels of large groups after the links that their blocks could not show.
 
-    Two sets can share no more than either shares with other crowded texts,
+    Two sets can share no more than either shares with all texts of large groups,
     which bounds the size of a possible partner.  Nodes connected with the group's
     centre need no link among each other.
     """

@@ -6,7 +6,7 @@ import itertools
 import numpy as np
 import pytest
 
-from tenantline.llm import mixing, neardup, substrings, vectors
+from tenantline.llm import mixing, neardup, shingles, substrings, vectors
 
 SCHEMA = "doc_id long, text string, node string, group int"  # with columns that clash with inner names
 
@@ -38,17 +38,12 @@ def near_copies(rng, words):
     return [None, "", "  ", "one two", "One  TWO", "three", *copies, *chain, base and " ".join(base), *[words(40) for _ in range(10)]]
 
 
-@pytest.mark.parametrize(("percent", "short", "block"), [(80, 200, 128), (85, 5, 8)])
-def test_near_duplicates(spark, rng, words, monkeypatch, percent, short, block):
-    monkeypatch.setattr(neardup, "SHORT_LIST", short)  # small limits, so that few rows count as a crowd
-    monkeypatch.setattr(neardup, "BLOCK", block)
-    texts = near_copies(rng, words)
-
-    def shingles(t):
+def check_near_duplicates(spark, texts, percent):
+    def runs(t):
         w = (t or "").lower().split()
         return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
-    sets = [shingles(t) for t in texts]
+    sets = [runs(t) for t in texts]
     ids = list(range(10, 10 + len(texts)))
     of = components(ids, lambda i, j: 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]) > 0)
     docs = spark.createDataFrame([(i, t, "x", 0) for i, t in zip(ids, texts)], SCHEMA)
@@ -56,6 +51,27 @@ def test_near_duplicates(spark, rng, words, monkeypatch, percent, short, block):
     assert rows_of(found) == sorted(((i, len(s), c, i == c) for i, s, c in zip(ids, sets, of)), key=str)
 
 
+@pytest.mark.parametrize(("percent", "short", "block"), [(80, 200, 128), (85, 5, 8)])
+def test_near_duplicates(spark, rng, words, monkeypatch, percent, short, block):
+    monkeypatch.setattr(neardup, "SHORT_LIST", short)  # small limits, so that few rows count as a crowd
+    monkeypatch.setattr(neardup, "BLOCK", block)
+    check_near_duplicates(spark, near_copies(rng, words), percent)
+
+
+def test_near_duplicates_around_a_common_passage(spark, rng, words):
+    # Some texts have the passage's smallest hash among their lowest ten, some of their near copies don't.
+    passage = next(p for p in iter(lambda: words(12), None) if 0.09 < next(shingles.shingle_sets([p], 5))[0] / 2**64 < 0.1)
+    texts = []
+    for _ in range(250):
+        base = f"{words(46)} {passage} {words(46)}".split()
+        for places in ([], [20], [8, 80, 92]):  # the second is a near copy of the first, the third of neither
+            edited = list(base)
+            for i in places:
+                edited[i] = "changed"
+            texts.append(" ".join(edited))
+    check_near_duplicates(spark, texts, 85)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert neardup.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
