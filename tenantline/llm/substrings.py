@@ -8,8 +8,10 @@ document with a smaller id.
    and form a run.  Keys that occur once in the whole corpus end the matter for most
    of the text; the others are noted in a bit filter of fixed size.
 2. The text of the remaining runs is dealt out by key, each distinct piece once with
-   the smallest id that holds it, so that a passage shared by a third of all documents
-   is as small as any other.
+   the smallest id that holds it, so that the inside of a passage shared by a third of
+   all documents is as small as any other.  At its edges each document has a piece of
+   its own under the same key.  Keys with over ``_CROWD`` distinct pieces are left out
+   here: their windows are dealt out one by one, by a hash of the whole window.
 3. Within a bucket, shards of pieces get a suffix order and its transform each.  The
    transforms are merged by refining their interleave: each round orders all suffixes
    by two more letters, reading only the transforms, and splits the intervals of equal
@@ -37,6 +39,8 @@ SEED = 20
 FILTER_BITS = 27
 _KEYS_PER_BUCKET = 4_000_000
 _BYTES_PER_BUCKET = 4_000_000
+_CROWD = 20_000
+_FEW = 8  # runs of a key that a partition need not report
 _SHARD = 1 << 18
 _HELD_PIECES = 300_000
 _END = 255  # ends each piece; no UTF-8 text holds this byte
@@ -82,6 +86,18 @@ class _Runs:
     def keep(self, mask: np.ndarray) -> None:
         self.text, self.first, self.last, self.key = (x[mask] for x in (self.text, self.first, self.last, self.key))
 
+    def among(self, keys: np.ndarray) -> np.ndarray:
+        """Which runs have one of the sorted ``keys``."""
+        at = np.searchsorted(keys, self.key)
+        at[at == len(keys)] = 0
+        return keys[at] == self.key if len(keys) else np.zeros(len(at), dtype=bool)
+
+    def part(self) -> None:
+        """Make each window a run of its own."""
+        windows = self.last - self.first + 1
+        self.text, self.key, first = (np.repeat(x, windows) for x in (self.text, self.key, self.first))
+        self.first = self.last = first + np.arange(len(first)) - np.repeat(np.cumsum(windows) - windows, windows)
+
     def piece_hashes(self) -> np.ndarray:
         return _piece_hashes(self.sums, self.first, self.last + self.length)
 
@@ -96,13 +112,19 @@ def _short(keys: np.ndarray) -> np.ndarray:
 
 
 def _key_lister(length: int, bucket_bits: int):
-    """Keys of a partition, those of several documents twice, packed by bucket."""
+    """Keys of a partition, those of several documents twice, packed by bucket.
+
+    ``often`` has the keys of over ``_FEW`` runs, each followed by their number.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, again, size = [], [], 0
 
         def packed() -> pa.RecordBatch:
             keys = np.sort(np.concatenate(held))
+            every = np.sort(np.concatenate([keys, *again]))
+            often = np.unique(every[_FEW:][every[_FEW:] == every[:-_FEW]])
+            counts = np.searchsorted(every, often, side="right") - np.searchsorted(every, often)
             third = np.zeros(len(keys), dtype=bool)
             third[2:] = keys[2:] == keys[:-2]
             keys = keys[~third]
@@ -110,8 +132,10 @@ def _key_lister(length: int, bucket_bits: int):
             low = (keys >> np.uint64(32 - bucket_bits)).astype(np.uint32)
             names, at = np.unique(bucket, return_index=True)
             parts = np.split(low, at[1:])
+            numbered = np.split(np.c_[often, counts.astype(np.uint64)], np.searchsorted(often, keys[at[1:]]))
             return pa.RecordBatch.from_arrays(
-                [pa.array(names.astype(np.int32)), pa.array([p.tobytes() for p in parts], pa.binary())], ["bucket", "keys"])
+                [pa.array(names.astype(np.int32)), *[pa.array([p.tobytes() for p in x], pa.binary()) for x in (parts, numbered)]],
+                ["bucket", "keys", "often"])
 
         for _, texts in tables.pieces(batches):
             runs = _Runs(texts, length)
@@ -120,25 +144,30 @@ def _key_lister(length: int, bucket_bits: int):
             fresh = np.ones(len(key), dtype=bool)
             fresh[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
             held.append(key[fresh])
-            size += int(fresh.sum())
+            again.append(key[~fresh])
+            size += len(key)
             if size > _KEYS_PER_BUCKET:
                 yield packed()
-                held, size = [], 0
+                held, again, size = [], [], 0
         if size:
             yield packed()
 
     return run
 
 
-def _repeats(bucket_bits: int):
-    """The part of the bit filter that a bucket's repeated keys fill."""
+def _repeats(bucket_bits: int, crowd: int):
+    """The part of the bit filter that a bucket's repeated keys fill, and its keys of over ``crowd`` runs."""
 
     def run(table: pa.Table) -> pa.Table:
         keys = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.uint32) for x in table.column("keys")]))
         twice = keys[1:][keys[1:] == keys[:-1]]
         bits = np.zeros(1 << (FILTER_BITS - bucket_bits), dtype=bool)
         bits[twice >> np.uint32(32 - FILTER_BITS + bucket_bits)] = True
-        return pa.table({"bucket": table.column("bucket").slice(0, 1), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+        often = np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table.column("often")]).reshape(-1, 2)
+        names, at = np.unique(often[:, 0], return_inverse=True)
+        crowded = names[np.bincount(at, often[:, 1], len(names)) > crowd]
+        return pa.table({"bucket": table.column("bucket").slice(0, 1), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary()),
+                         "crowded": pa.array([crowded.tobytes()], pa.binary())})
 
     return run
 
@@ -148,8 +177,20 @@ def _hit(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & 1 == 1
 
 
-def _piece_lister(length: int, repeated, buckets: int):
-    """Distinct pieces of a partition's repeated runs with the smallest id that holds each."""
+def _piece_namer(length: int, keys: np.ndarray):
+    """Key and hash of the pieces that have one of the ``keys``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in tables.pieces(batches):
+            runs = _Runs(texts, length)
+            runs.keep(runs.among(keys))
+            yield pa.RecordBatch.from_arrays([pa.array(runs.key.view(np.int64)), pa.array(runs.piece_hashes().view(np.int64))], ["key", "hash"])
+
+    return run
+
+
+def _piece_lister(length: int, repeated, buckets: int, crowded: np.ndarray):
+    """Distinct pieces of a partition's repeated runs with the smallest id that holds each, but for ``crowded`` keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(repeated.value, dtype=np.uint8)
@@ -164,7 +205,7 @@ def _piece_lister(length: int, repeated, buckets: int):
 
         for part, texts in tables.pieces(batches):
             runs = _Runs(texts, length)
-            runs.keep(_hit(bits, runs.key))
+            runs.keep(_hit(bits, runs.key) & ~runs.among(crowded))
             ids = part.column(0).to_numpy()
             for key, name, a, b, i in zip(runs.key.tolist(), runs.piece_hashes().tolist(), runs.first.tolist(),
                                           (runs.last + length).tolist(), ids[runs.text].tolist()):
@@ -298,14 +339,21 @@ def _earliest(length: int):
     return run
 
 
-def _run_lister(length: int, repeated):
-    """Where a document's repeated runs start, and the piece of each."""
+def _run_lister(length: int, repeated, crowded: np.ndarray, single: bool = False):
+    """Where a document's repeated runs start, and the piece of each.
+
+    Those of ``crowded`` keys are left out, or with ``single`` they alone are listed, window by window.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(repeated.value, dtype=np.uint8)
         for part, texts in tables.pieces(batches):
             runs = _Runs(texts, length)
-            runs.keep(_hit(bits, runs.key))
+            if single:
+                runs.keep(runs.among(crowded))
+                runs.part()
+            else:
+                runs.keep(_hit(bits, runs.key) & ~runs.among(crowded))
             at = pa.array(runs.text)
             yield pa.RecordBatch.from_arrays([
                 part.column(0).take(at), part.column(2).take(at), pa.array(_short(runs.key)),
@@ -325,23 +373,37 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     smaller, so repeated rows keep what only they share.
     """
     spark = docs.sparkSession
+    checkpoint_dir(spark)
     source = docs.where(F.col(id_col).isNotNull() & (F.octet_length(text_col) >= length)).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket_bits = min(20, max(0, (total // (10 * _KEYS_PER_BUCKET)).bit_length()))
-    keys = source.mapInArrow(_key_lister(length, bucket_bits), "bucket int, keys binary") \
-        .groupBy("bucket").applyInArrow(_repeats(bucket_bits), "bucket int, bits binary")
+    keys = source.mapInArrow(_key_lister(length, bucket_bits), "bucket int, keys binary, often binary") \
+        .groupBy("bucket").applyInArrow(_repeats(bucket_bits, _CROWD), "bucket int, bits binary, crowded binary")
     bits = bytearray(1 << (FILTER_BITS - 3))
-    size = len(bits) >> bucket_bits
+    size, many = len(bits) >> bucket_bits, bytearray()
     for r in keys.toLocalIterator():
         bits[r.bucket * size:(r.bucket + 1) * size] = r.bits
+        many += r.crowded
+    crowded = np.zeros(0, dtype=np.uint64)
+    if many:  # many runs, but maybe of few distinct pieces
+        named = source.mapInArrow(_piece_namer(length, np.sort(np.frombuffer(bytes(many), dtype=np.uint64))), "key long, hash long")
+        counts = named.distinct().groupBy("key").agg(F.count(F.lit(1)).alias("pieces")).where(F.col("pieces") > _CROWD)
+        crowded = np.sort(np.array([r.key for r in counts.collect()], dtype=np.int64).view(np.uint64))
     repeated = spark.sparkContext.broadcast(bytes(bits))
 
     buckets = 1 + total // _BYTES_PER_BUCKET
-    earliest = source.mapInArrow(_piece_lister(length, repeated, buckets),
+    earliest = source.mapInArrow(_piece_lister(length, repeated, buckets, crowded),
                                  "bucket int, key int, first_id long, last_id long, piece binary") \
         .groupBy("bucket").applyInArrow(_earliest(length), "key int, hash long, starts array<int>, ids array<long>")
-    runs = source.mapInArrow(_run_lister(length, repeated), "id long, row long, key int, hash long, start int, windows int")
+    placed = "id long, row long, key int, hash long, start int, windows int"
+    runs = source.mapInArrow(_run_lister(length, repeated, crowded), placed)
+    if len(crowded):
+        single = source.mapInArrow(_run_lister(length, repeated, crowded, single=True), placed)
+        least = single.groupBy("key", "hash").agg(F.min("id").alias("first"), F.max("id").alias("final")).where("first < final") \
+            .select("key", "hash", F.array(F.lit(0)).alias("starts"), F.array("first").alias("ids")).checkpoint(eager=True)
+        earliest = earliest.unionByName(least)
+        runs = runs.unionByName(bloom.possible(single, F.col("hash"), least, F.col("hash"), least.count()))
     parts = runs.join(earliest, ["key", "hash"]).where(F.exists("ids", lambda i: i < F.col("id"))).select(
         "row", "id", "start", "windows", F.posexplode("ids").alias("k", "earlier"), "starts") \
         .where(F.col("earlier") < F.col("id"))

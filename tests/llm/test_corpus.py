@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -98,11 +99,7 @@ def test_similar_vectors(spark, monkeypatch):
     assert rows_of(vectors.similar_vectors(frame)) == sorted(expected, key=str)
 
 
-def test_repeated_text(spark, words):
-    line, long = words(20), words(400)
-    texts = [long, line, f"{words(9)}\n{line}\n{words(9)}", long, None, "", "é" * 25, "é" * 30, "ab" * 60, "ab" * 40, line[:49], long[100:160] + line[:60], words(5000)]
-    ids = [5, 3, 8, 9, 1, 2, 20, 21, 30, 31, 40, 41, 50]
-    ids, texts = [*ids, 8, None], [*texts, line, long]
+def check_repeated_text(spark, ids, texts):
     starts = {}
     for i, t in zip(ids, texts):
         data = (t or "").encode()
@@ -118,9 +115,37 @@ def test_repeated_text(spark, words):
     docs = spark.createDataFrame([(i, t, "x", 0) for i, t in zip(ids, texts)], SCHEMA)
     found = substrings.without_repeats(docs).selectExpr("doc_id", "n_bytes", "size(spans)", "md5(kept)")
     assert rows_of(found) == sorted(expected, key=str)
+    return docs
+
+
+def test_repeated_text(spark, words):
+    line, long = words(20), words(400)
+    texts = [long, line, f"{words(9)}\n{line}\n{words(9)}", long, None, "", "é" * 25, "é" * 30, "ab" * 60, "ab" * 40, line[:49], long[100:160] + line[:60], words(5000)]
+    ids = [5, 3, 8, 9, 1, 2, 20, 21, 30, 31, 40, 41, 50]
+    ids, texts = [*ids, 8, None], [*texts, line, long]
+    docs = check_repeated_text(spark, ids, texts)
     assert substrings.without_repeats(docs.where("false")).count() == 0
 
 
+def test_line_in_many_surroundings(spark, words, monkeypatch):
+    earliest = substrings._earliest
+
+    def watched(length):
+        merge = earliest(length)
+
+        def run(table):
+            assert max(Counter(table.column("key").to_pylist()).values()) <= 60, "one key fills a group"
+            return merge(table)
+
+        return run
+
+    monkeypatch.setattr(substrings, "_earliest", watched)
+    monkeypatch.setattr(substrings, "_CROWD", 50)  # a small limit, so that few rows count as a crowd
+    line, long = words(16), words(60)
+    texts = [f"{words(12)} {line} {words(12)}" for _ in range(200)] + [f"{long} {i}" for i in range(40)]
+    check_repeated_text(spark, [(7 * i) % 241 for i in range(len(texts))], texts)
+
+
 def test_mix_meets_targets(spark, rng, words):
     rows = [(i, s, words(rng.randint(1, 60))) for s, n in (("big", 900), ("mid", 300), (None, 200), ("tiny", 4)) for i in range(n)]
     rows += [(7, "mid", "same words here")] * 5 + [(8, "mid", None), (None, "big", "")]
