@@ -144,7 +144,10 @@ def _linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _block_linker(percent: int, words: int):
-    """The ``component`` of each node of a block: the smallest node its links reach there."""
+    """The ``component`` of each node of a block, the smallest node its links reach there.
+
+    ``both``: how many shingles the node has in common with the typical one of its group, if there is one.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("typical", "descending"), ("n", "ascending")])
@@ -165,7 +168,8 @@ def _block_linker(percent: int, words: int):
         heads: dict[int, bytes] = {}
         for i, node in enumerate(nodes):
             heads[find(i)] = min(node, heads.get(find(i), node))
-        return pa.table({"node": pa.array(nodes, pa.binary()), "component": pa.array([heads[find(i)] for i in range(len(nodes))], pa.binary()),
+        both = [_common(x, sets[0]) for x in sets] if table.column("typical")[0].as_py() else [0] * len(sets)
+        return pa.table({"both": pa.array(both, pa.int64()), "node": pa.array(nodes, pa.binary()), "component": pa.array([heads[find(i)] for i in range(len(nodes))], pa.binary()),
                          "size": table.column("size")})
 
     return run
@@ -259,59 +263,35 @@ def _labels(nodes: DataFrame, source: DataFrame, percent: int, words: int) -> Da
         members = members.unionByName(large.drop("shared").join(centres, F.col("node") == F.col("centre")).withColumns(
             {"block": F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)), "typical": F.lit(True)}).drop("centre"))
     found = _texts_of(members, source).groupBy("group", "block").applyInArrow(
-        _block_linker(percent, words), "node binary, component binary, size long").checkpoint(eager=True)
+        _block_linker(percent, words), "both long, node binary, component binary, size long").checkpoint(eager=True)
     done = found.where(~within).select("node", "component")
     if not crowds:
         return done
     # Blocks of a group have only its centre in common, so links meet there alone.
-    parts = found.where(within).select("node", "component")
+    parts = found.where(within).select("node", "component", "both")
     met = parts.join(centres, F.col("node") == F.col("centre")).select("centre", F.col("component").alias("from")).distinct()
     met = met.join(met.groupBy("centre").agg(F.min("from").alias("to")), "centre").select("from", "to")
     joined = parts.join(met, F.col("component") == F.col("from"), "left") \
-        .groupBy("node").agg(F.min(F.coalesce("to", "component")).alias("component"))
+        .groupBy("node").agg(F.min(F.coalesce("to", "component")).alias("component"), F.max("both").alias("both"))
     return done.union(_remaining(large, joined, source, centres, percent, words))
 
 
-def _profiles(placed: DataFrame, source: DataFrame, percent: int, words: int) -> DataFrame:
-    """``placed`` with what bounds the links of each node.
-
-    ``rare``: the node's first shingles in order of how few nodes of its group have them, as
-    many as two similar sets must share one of.  ``away``: how many shingles set it apart from the
-    group's centre, missing ones included.  ``common``: how many of those another node has or
-    misses as well.
-    """
-    nodes = placed.select("node", "group", "size", "centre")
-    spread = _sets_of(placed, source, words).select("node", F.explode("shingles").alias("value")).join(nodes, "node")
-    owners = spread.groupBy("group", "value").agg(F.count(F.lit(1)).alias("owners"), F.max("centre").alias("central"),
-                                                  (F.max("size") - F.count(F.lit(1)) > 1).alias("missed"))
-    centres = owners.where("central").groupBy("group").agg(F.count(F.lit(1)).alias("centre_n"), F.count_if("missed").alias("centre_missed"))
-    kept = F.floor((100 - percent) * F.count(F.lit(1)) / 100 + 1e-6).cast("int") + 1
-    own = spread.select("node", "group", "value").join(owners, ["group", "value"]).groupBy("node").agg(
-        F.count_if("central").alias("both"), F.count_if(F.col("central") & F.col("missed")).alias("both_missed"),
-        F.count_if(~F.col("central") & (F.col("owners") > 1)).alias("extra"),
-        F.slice(F.sort_array(F.collect_list(F.struct("owners", "value"))), F.lit(1), kept).alias("rare"))
-    return placed.join(own, "node").join(centres, "group").select(
-        *placed.columns, (F.col("n") + F.col("centre_n") - 2 * F.col("both")).alias("away"),
-        (F.col("centre_missed") - F.col("both_missed") + F.col("extra")).alias("common"),
-        F.transform(F.filter("rare", lambda x: x["owners"] > 1), lambda x: x["value"]).alias("rare"))
-
-
 def _remaining(large: DataFrame, labels: DataFrame, source: DataFrame, centres: DataFrame, percent: int,
                words: int) -> DataFrame:
     """Labels of large groups after the links that their blocks could not show.
 
     Nodes connected with the group's centre need no link among each other.  Any other node and its
     partner differ little from each other but much from the centre, so what sets them apart from it
-    must be the same for the most part.  Few copies with edits of their own pass that test; those
-    that do meet the nodes that share one of their rarest shingles.
+    must be the same for the most part.  Copies with edits of their own don't pass that test.
     """
     s = percent / 100
-    placed = large.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")) \
-        .join(centres.withColumnRenamed("centre", "node").withColumn("centre", F.lit(True)), "node", "left").fillna(False, ["centre"])
-    main = placed.where("centre").select("group", F.col("component").alias("main"))
-    placed = placed.join(main, "group").withColumn("inside", F.col("component") == F.col("main")).drop("main").checkpoint(eager=True)
-    unsettled = placed.where((~F.col("inside")) & (F.col("shared") >= s * F.col("n") - 1e-6)).select("group").distinct()
-    known = _profiles(placed.join(unsettled, "group", "left_semi"), source, percent, words).checkpoint(eager=True)
+    placed = large.join(labels, "node")
+    main = placed.join(centres, F.col("node") == F.col("centre"), "left_semi").select(
+        "group", F.col("component").alias("main"), F.col("n").alias("centre_n"))
+    # away: shingles that a node has and the centre hasn't, or the reverse; common: those that others may share.
+    placed = placed.join(main, "group").withColumns({
+        "inside": F.col("component") == F.col("main"), "away": F.col("n") + F.col("centre_n") - 2 * F.col("both"),
+        "common": F.col("shared") + F.col("centre_n") - 2 * F.col("both")}).drop("main", "centre_n", "both").checkpoint(eager=True)
 
     def possible(x: str, y: str) -> Column:
         """Whether sets of these sizes, distances and common differences can be similar."""
@@ -320,17 +300,17 @@ def _remaining(large: DataFrame, labels: DataFrame, source: DataFrame, centres:
         fits = F.least(f"{x}.n", f"{y}.n") >= s * F.greatest(f"{x}.n", f"{y}.n") - 1e-6
         return alike & fits & (F.least(f"{x}.shared", f"{y}.shared") >= s / (1 + s) * sizes - 1e-6)
 
-    # Nodes alike in these numbers are tested once, so that the tests don't grow with the group.
-    kinds = ["group", "n", "away", "common", "shared"]
-    others = known.groupBy(*kinds).agg(F.count(F.lit(1)).alias("nodes"))
-    apart = known.where("not inside").select(*kinds).distinct().alias("a").join(
-        others.alias("b"), (F.col("a.group") == F.col("b.group")) & possible("a", "b")
-        & ((F.col("b.nodes") > 1) | (F.struct(*[f"a.{k}" for k in kinds]) != F.struct(*[f"b.{k}" for k in kinds]))), "left_semi")
-    asking = known.where("not inside").join(apart, kinds, "left_semi").withColumn("value", F.explode("rare")).drop("rare")
-    pairs = asking.alias("a").join(known.withColumn("value", F.explode("rare")).drop("rare").alias("b"), (
-        F.col("a.group") == F.col("b.group")) & (F.col("a.value") == F.col("b.value")) & (F.col("a.component") != F.col("b.component"))
-        & possible("a", "b")).select(F.col("a.node").alias("a"), F.col("a.component").alias("c"), F.col("b.node").alias("b"),
-                                     F.col("b.component").alias("d")).distinct().checkpoint(eager=True)
+    def band(n: Column) -> Column:
+        return F.floor(F.log(F.greatest(F.lit(1.0), n)) / math.log(1.03)).cast("int")
+
+    # A partner has no fewer than s * n shingles, and no more than what the node shares with others allows.
+    most = F.col("shared") * (1 + 1 / s) - F.col("n") + 1e-6
+    asking = placed.where(~F.col("inside") & (most >= s * F.col("n"))).withColumn(
+        "band", F.explode(F.sequence(band(s * F.col("n") - 1e-6), band(most))))
+    pairs = asking.alias("a").join(placed.withColumn("band", band(F.col("n"))).alias("b"), (
+        F.col("a.group") == F.col("b.group")) & (F.col("a.band") == F.col("b.band")) & (
+        F.col("a.component") != F.col("b.component")) & possible("a", "b")).select(
+            F.col("a.node").alias("a"), F.col("a.component").alias("c"), F.col("b.node").alias("b"), F.col("b.component").alias("d")).checkpoint(eager=True)
     placed = placed.select("node", "row", "component")
     if pairs.isEmpty():
         return placed.drop("row")
