@@ -22,7 +22,7 @@ from tenantline.operators.batching import payload_batches
 from tenantline.operators.sequence import number_within
 from tenantline.plans import export, reports
 from tenantline.session import scratch_path
-from tenantline.sources import tables
+from tenantline.sources import clustered, tables
 
 AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 AS_OF_TEXT = "2026-07-01 00:00:00+00:00"
@@ -91,6 +91,11 @@ def recent_changes_job(spark, folder, days: int = 7, as_of=AS_OF_TEXT):
     return rowops.recent_changes(businesses(spark, folder), days, as_of)
 
 
+def tenant_clustered_table_job(spark, folder, file_rows: int = clustered.FILE_ROWS):
+    """Write the tenant table clustered by tenant; rows and files of each tenant."""
+    return clustered.write_clustered(businesses(spark, folder), run_folder(spark, "clustered"), file_rows=file_rows)
+
+
 def late_rows_job(spark, folder, max_lag_s: float = 3600.0):
     """Rows that landed more than an hour after their change."""
     return rowops.late_rows(businesses(spark, folder), max_lag_s)
