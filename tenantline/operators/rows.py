@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantline.operators.sequence import number_within
@@ -48,15 +48,20 @@ def utc_day(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
 
 
+#: More days than lie between any two timestamps.
+ALL_DAYS = 4_000_000
+
+
 def cutoff(as_of: dt.datetime | str | Column, days: int | Column) -> Column:
     """``as_of`` minus ``days`` periods of 24 hours, as a timestamp column.
 
     Text without a zone offset is read in the session time zone; give an
-    offset (``+00:00``) for a fixed instant.
+    offset (``+00:00``) for a fixed instant.  Any number of days is allowed: one
+    that reaches beyond all timestamps gives a cutoff before them.
     """
     base = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
-    n = days if isinstance(days, Column) else F.lit(days)
-    return base - F.make_dt_interval(n)
+    n = F.greatest(F.least((days if isinstance(days, Column) else F.lit(days)).cast("long"), F.lit(ALL_DAYS)), F.lit(-ALL_DAYS))
+    return F.timestamp_micros(F.unix_micros(base) - n * 86_400_000_000)
 
 
 def recent_changes(df: DataFrame, days: int = 7, as_of: dt.datetime | str | Column | None = None,
@@ -111,15 +116,16 @@ def limit_top_k(df: DataFrame, keys: Sequence[tuple[str, bool]], k: int,
                 out: str = "rank") -> DataFrame:
     """The first ``k`` rows in the stated order with their rank ``1..k``.
 
-    Every partition keeps its own first ``k`` rows before anything is shuffled,
-    and only those are put in order and numbered, range by range.
+    Every partition is sorted where it is and passes on its own first ``k`` rows;
+    only those are shuffled, put in order and numbered, range by range.
     """
     if k < 0:
         raise ValueError("k must be >= 0")
     if k == 0:
         return df.limit(0).select(F.lit(0).alias(out), *[F.col(f"`{c}`") for c in df.columns])
-    first = Window.partitionBy("_tl_part").orderBy(*sort_spec(df, keys))
-    candidates = df.withColumn("_tl_part", F.spark_partition_id()).withColumn("_tl_row", F.row_number().over(first)) \
-        .where(F.col("_tl_row") <= k).drop("_tl_part", "_tl_row")
+    # Ids count the rows of each partition in their lower 33 bits.
+    place = F.col("_tl_row").bitwiseAND(F.lit((1 << 33) - 1))
+    candidates = df.sortWithinPartitions(*sort_spec(df, keys)).withColumn("_tl_row", F.monotonically_increasing_id()) \
+        .where(place < k).drop("_tl_row")
     ranked = order_by(candidates, keys, out).where(F.col(out) <= k)
     return ranked.select(F.col(out).cast("int").alias(out), *[F.col(f"`{c}`") for c in df.columns])
