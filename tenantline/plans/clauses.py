@@ -4,25 +4,24 @@ Queue text is never handed to ``expr`` or ``spark.sql``: select lists may
 name only table columns (or the aggregates COUNT, MIN, MAX, SUM, AVG over
 them), sort keys only columns.  Anything else gets no answer here.
 
-Select lists and limits stay data: each row's column values are encoded to
-JSON fragments once, and a request's object is assembled from the fragments
-its list names.  Only the distinct sort specifications are planned one by
-one (each is a different ordering), and within one specification every
-request is numbered by the distributed :func:`number_within`, so neither a
-hot tenant nor a request without LIMIT lands in a single task.
+Select lists, orderings and limits stay data: each row's column values are encoded
+to JSON fragments once, and a request's object is assembled from the fragments its
+list names.  A row joins the orderings asked of it, each spelt in one way, and all
+of them are numbered together by the distributed :func:`number_within`.  So the
+number of Spark jobs does not depend on what requests ask for, and neither a hot
+tenant nor a request without LIMIT lands in a single task.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tenantline.functions.jsonenc import value_json
+from tenantline.functions.jsonenc import record_json, value_json
+from tenantline.functions.sortkeys import ordering, sort_text, used_keys
 from tenantline.operators import intake
 from tenantline.operators.batching import BATCH_SIZE, ORDER_COLUMNS, payload_batches
 from tenantline.operators.rows import cutoff
@@ -34,26 +33,11 @@ AS_OF_TEXT = "2026-07-01 00:00:00+00:00"
 ANSWER_SCHEMA = "message_id string, seq bigint, json string"
 
 _SPLIT = r"\s*,\s*"
-_KEY_RE = re.compile(r"\A\s*([^\s]+)(?:\s+(ASC|DESC))?\s*\Z", re.IGNORECASE)
 _AGG_RE = r"(?i)\A(COUNT|MIN|MAX|SUM|AVG)\(\s*(\*|[A-Za-z_][A-Za-z0-9_]*)\s*\)\z"
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType)
 
 
-def parse_sort_keys(text: str | None, columns: list[str]) -> list[tuple[str, bool]] | None:
-    """``[(stored name, descending)]`` for a sort-key text, or None if invalid."""
-    if text is None:
-        return []
-    lookup = {c.lower(): c for c in columns}
-    keys = []
-    for part in re.split(r"\s*,\s*", text.strip()):
-        m = _KEY_RE.match(part)
-        if not m or m.group(1).lower() not in lookup:
-            return None
-        keys.append((lookup[m.group(1).lower()], (m.group(2) or "").upper() == "DESC"))
-    return keys
-
-
 def fragments(rows: DataFrame) -> Column:
     """Map from lower-case column name to the ``"name":value`` JSON fragment of a row."""
     pairs = []
@@ -79,71 +63,45 @@ def assemble(wanted: Column, frags: Column) -> Column:
                     F.lit("}"))
 
 
-def _sort_cols(spec: list[tuple[str, bool]]) -> list[Column]:
-    out = [F.col(f"`{n}`").desc_nulls_last() if d else F.col(f"`{n}`").asc_nulls_first()
-           for n, d in spec]
-    return out + [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS]
+#: Rows of one ordering that meet the requests for it in one join group.
+CHUNK_ROWS = 5_000
+
+
+def _numbered(asked: DataFrame, rows: DataFrame, keys: list[str], used: set[str]) -> DataFrame:
+    """``asked`` rows with ``_tl_pos``, their place among those alike in ``keys``, by ``_tl_order``."""
+    sorted_by = asked.withColumn("_tl_sort", sort_text(F.col("_tl_order"), rows, used))
+    return number_within(sorted_by, keys, [F.col("_tl_sort"), *[F.col(c).asc_nulls_first() for c in ORDER_COLUMNS]], out="_tl_pos")
+
+
+def _first_rows(requests: DataFrame, numbered: DataFrame, keys: list[str]) -> DataFrame:
+    """Each request with the first ``row_limit`` of its rows, or all of them.
+
+    Requests and rows meet in chunks, so that no ordering's rows are in one task; a request is
+    only repeated for the chunks that its limit needs.
+    """
+    counts = numbered.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tl_rows"))
+    wanted = requests.join(counts, keys).withColumn("_tl_upto", F.least("row_limit", "_tl_rows")).where("_tl_upto > 0")
+    chunks = F.sequence(F.lit(0).cast("long"), F.expr(f"(_tl_upto - 1) div {CHUNK_ROWS}"))
+    return wanted.withColumn("_tl_chunk", F.explode(chunks)).join(
+        numbered.withColumn("_tl_chunk", F.expr(f"_tl_pos div {CHUNK_ROWS}")), [*keys, "_tl_chunk"]).where("_tl_pos < _tl_upto")
 
 
 def lookup_with_clauses(requests: DataFrame, rows: DataFrame, key: str = KEY) -> DataFrame:
     """``(message_id, seq, json)`` for lookups with a column list, sort keys and limit.
 
-    Every request of a tenant with the same sort keys sees the tenant's rows
-    in the same order, so rows are numbered once per (sort keys, tenant) -
-    not per request - and requests pick their first ``LIMIT`` rows by
-    position after the join.  When every request of a sort shape has a LIMIT
-    of at most :data:`TOP_K_LIMIT`, only each tenant's first rows are ranked
-    (a windowed top-k); otherwise all are numbered by :func:`number_within`.
+    Every request of a tenant with the same ordering sees the tenant's rows in the same
+    order, so rows are numbered once per tenant and ordering, not per request.
     """
-    spark = rows.sparkSession
     cols = rows.columns
     wanted, valid = listed_columns(F.col("select_list"), cols)
-    reqs = requests.select("message_id", key, "order_by", "row_limit",
-                           wanted.alias("_tl_wanted"), valid.alias("_tl_valid"))
-    reqs = materialize(reqs.where(F.col("_tl_valid")).drop("_tl_valid"))
-    keyed = rows.where(F.col(key).isNotNull())
-    answers = []
-    shapes = reqs.groupBy("order_by").agg(
-        F.max("row_limit").alias("_tl_max"),
-        F.count(F.when(F.col("row_limit").isNull(), 1)).alias("_tl_unlimited")).collect()
-    for shape in shapes:
-        text = shape["order_by"]
-        spec = parse_sort_keys(text, cols)
-        if spec is None:
-            continue
-        same = reqs.where(F.col("order_by").eqNullSafe(F.lit(text)))
-        tenants = same.select(F.col(key).alias("_tl_key")).distinct()
-        needed = keyed.join(tenants, keyed[key] == tenants["_tl_key"], "left_semi")
-        bound = shape["_tl_max"]
-        if shape["_tl_unlimited"] == 0 and bound is not None and bound <= TOP_K_LIMIT:
-            # Every request has a small LIMIT: each tenant's first ``bound``
-            # rows suffice.  With a literal bound Spark keeps at most that many
-            # rows per tenant in each partition before the shuffle.
-            w = Window.partitionBy(key).orderBy(*_sort_cols(spec))
-            top = needed.withColumn("_tl_rn", F.row_number().over(w)).where(
-                F.col("_tl_rn") <= F.lit(int(bound)))
-            numbered = top.select(key, (F.col("_tl_rn") - 1).alias("_tl_pos"),
-                                  fragments(needed).alias("_tl_frags"))
-        else:
-            encoded = needed.select(*[F.col(f"`{c}`") for c in cols])
-            numbered = number_within(encoded, [key], _sort_cols(spec), out="_tl_pos").select(
-                key, "_tl_pos", fragments(needed).alias("_tl_frags"))
-        pairs = same.join(numbered, key, "inner").where(
-            F.col("row_limit").isNull() | (F.col("_tl_pos") < F.col("row_limit")))
-        answers.append(pairs.select(
-            "message_id", (F.col("_tl_pos") + 1).cast("bigint").alias("seq"),
-            assemble(F.col("_tl_wanted"), F.col("_tl_frags")).alias("json")))
-    return _union(spark, answers)
-
-
-# Largest LIMIT answered by a top-k; larger or absent limits number every row.
-TOP_K_LIMIT = 10_000
-
-
-def _union(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
-    if not parts:
-        return spark.createDataFrame([], ANSWER_SCHEMA)
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    reqs = materialize(requests.select("message_id", key, "row_limit", ordering(F.col("order_by"), cols).alias("_tl_order"),
+                                       wanted.alias("_tl_wanted"), valid.alias("_tl_valid"))
+                       .where("_tl_valid and _tl_order is not null").drop("_tl_valid"))
+    keys = [key, "_tl_order"]
+    numbered = _numbered(rows.join(reqs.select(*keys).distinct(), key), rows, keys, used_keys(reqs, "_tl_order"))
+    slim = numbered.select(*keys, "_tl_pos", fragments(rows).alias("_tl_frags"))
+    return _first_rows(reqs, slim, keys).select(
+        "message_id", (F.col("_tl_pos") + 1).cast("bigint").alias("seq"), assemble(F.col("_tl_wanted"), F.col("_tl_frags")).alias("json"))
 
 
 def recent_requests(fields: DataFrame) -> DataFrame:
@@ -164,46 +122,29 @@ def recent_requests(fields: DataFrame) -> DataFrame:
 
 def recent_changes_answers(fields: DataFrame, rows: DataFrame, as_of=AS_OF_TEXT,
                            changed: str = "updated_at") -> DataFrame:
-    """``(message_id, seq, json)``: all tenants' rows changed within each request's days."""
-    from tenantline.functions.jsonenc import record_json
+    """``(message_id, seq, json)``: all tenants' rows changed within each request's days.
 
-    spark = rows.sparkSession
+    Rows join the distinct pairs of days and ordering by their age in days, so a pair meets only
+    rows that it covers.
+    """
     cols = rows.columns
-    reqs = materialize(recent_requests(fields))
-    encoded = rows.withColumn("_tl_json", record_json(rows))
-    answers = []
-    for row in reqs.select("days", "order_by").distinct().collect():
-        spec = parse_sort_keys(row["order_by"], cols)
-        if spec is None:
-            continue
-        same = reqs.where((F.col("days") == row["days"])
-                          & F.col("order_by").eqNullSafe(F.lit(row["order_by"])))
-        limit = same.agg(F.max(F.coalesce("row_limit", F.lit(None)))).first()[0]
-        unlimited = same.where(F.col("row_limit").isNull()).limit(1).count() > 0
-        recent = encoded.where(F.col(changed) >= cutoff(as_of, int(row["days"])))
-        if not unlimited and limit is not None and limit <= TOP_K_LIMIT:
-            # Top-k: each partition keeps ``limit`` rows, one task ranks them.
-            top = recent.orderBy(*_sort_cols(spec)).limit(int(limit))
-            numbered = top.withColumn(
-                "_tl_pos", F.row_number().over(Window.orderBy(*_sort_cols(spec))) - 1)
-        else:
-            numbered = number_within(recent, [], _sort_cols(spec), out="_tl_pos")
-            if not unlimited and limit is not None:
-                numbered = numbered.where(F.col("_tl_pos") < F.lit(limit))
-        # Every request of this shape shares the same ordered rows: an equi-join
-        # on the shape (adaptive execution splits it if skewed), then each
-        # request's own limit.
-        shape = F.lit(0).alias("_tl_shape")
-        pairs = same.select("message_id", "row_limit", shape).join(
-            numbered.select("_tl_pos", "_tl_json", shape), "_tl_shape", "inner").where(
-            F.col("row_limit").isNull() | (F.col("_tl_pos") < F.col("row_limit")))
-        answers.append(pairs.select("message_id", (F.col("_tl_pos") + 1).cast("bigint").alias("seq"),
-                                    F.col("_tl_json").alias("json")))
-    return _union(spark, answers)
+    reqs = materialize(recent_requests(fields).withColumn("_tl_order", ordering(F.col("order_by"), cols)).where("_tl_order is not null"))
+    keys = ["days", "_tl_order"]
+    now = F.unix_micros(F.lit(as_of).cast("timestamp"))
+    # Rows changed after ``as_of`` count as of age 0.
+    age = F.greatest(F.lit(0).cast("long"), F.floor((now - F.unix_micros(F.col(changed))) / 86_400_000_000))
+    aged = rows.where(F.col(changed).isNotNull()).withColumn("_tl_age", age)
+    oldest = aged.agg(F.max("_tl_age")).first()[0] or 0
+    ages = F.explode(F.sequence(F.lit(0).cast("long"), F.least(F.col("days").cast("long"), F.lit(oldest))))
+    asked = aged.join(reqs.select(*keys).distinct().withColumn("_tl_age", ages), "_tl_age") \
+        .where(F.col(changed) >= cutoff(as_of, F.col("days"))).drop("_tl_age")
+    slim = _numbered(asked, rows, keys, used_keys(reqs, "_tl_order")).select(*keys, "_tl_pos", record_json(rows).alias("json"))
+    return _first_rows(reqs, slim, keys).select("message_id", (F.col("_tl_pos") + 1).cast("bigint").alias("seq"), "json")
 
 
-def _agg_items(select_list: Column) -> Column:
-    return F.split(F.trim(select_list), _SPLIT)
+def _one_spelling(item: Column) -> Column:
+    """An aggregate such as ``Sum( Balance )`` as ``SUM(balance)``."""
+    return F.concat(F.upper(F.regexp_extract(item, _AGG_RE, 1)), F.lit("("), F.lower(F.regexp_extract(item, _AGG_RE, 2)), F.lit(")"))
 
 
 def lookup_aggregates(requests: DataFrame, rows: DataFrame, key: str = KEY) -> DataFrame:
@@ -214,25 +155,15 @@ def lookup_aggregates(requests: DataFrame, rows: DataFrame, key: str = KEY) -> D
     tenant by one grouped aggregate; requests pick their values from it.
     """
     fields = {f.name.lower(): f for f in rows.schema.fields}
-    reqs = requests.select("message_id", key, "row_limit",
-                           _agg_items(F.col("select_list")).alias("_tl_items"))
-    reqs = reqs.where(F.forall("_tl_items", lambda x: x.rlike(_AGG_RE)))
-    reqs = reqs.where(F.col("row_limit").isNull() | (F.col("row_limit") > 0))
-    wanted = [r[0] for r in reqs.select(F.explode("_tl_items")).distinct().collect()]
-    norm: dict[str, tuple[str, str]] = {}
-    for item in wanted:
-        m = re.match(r"\A(COUNT|MIN|MAX|SUM|AVG)\(\s*(\*|[A-Za-z_][A-Za-z0-9_]*)\s*\)\Z", item,
-                     re.IGNORECASE)
-        func, arg = m.group(1).upper(), m.group(2).lower()
-        if arg == "*" and func != "COUNT":
-            continue
-        if arg != "*":
-            if arg not in fields:
-                continue
-            if func in ("SUM", "AVG") and not isinstance(fields[arg].dataType, _NUMERIC):
-                continue
-        norm[item] = (func, arg)
-    pairs = sorted(set(norm.values()))
+    known = {"COUNT(*)": ("COUNT", "*")} | {
+        f"{func}({name})": (func, name) for name, f in fields.items() for func in ("COUNT", "MIN", "MAX", "SUM", "AVG")
+        if func not in ("SUM", "AVG") or isinstance(f.dataType, _NUMERIC)}
+    items = F.split(F.trim(F.col("select_list")), _SPLIT)
+    reqs = requests.where(F.col("row_limit").isNull() | (F.col("row_limit") > 0)).select("message_id", key, items.alias("_tl_items")) \
+        .where(F.forall("_tl_items", lambda x: _one_spelling(x).isin(*known)))
+    # No more than the table has columns to ask for, however requests spell them.
+    wanted = [r[0] for r in reqs.select(F.explode(F.transform("_tl_items", _one_spelling))).distinct().collect()]
+    pairs = sorted(known[item] for item in wanted)
     aggs, names = [], {}
     for i, (func, arg) in enumerate(pairs):
         name = f"_tl_a{i}"
@@ -245,22 +176,20 @@ def lookup_aggregates(requests: DataFrame, rows: DataFrame, key: str = KEY) -> D
             aggs.append((exact if func == "SUM" else exact.cast("double") / F.nullif(F.count(col), F.lit(0))).alias(name))
         else:
             aggs.append(agg(col).alias(name))
-    valid_items = F.array(*[F.lit(i) for i in norm]) if norm else F.array().cast("array<string>")
-    reqs = reqs.where(F.forall("_tl_items", lambda x: F.array_contains(valid_items, x)))
     if not aggs:
         return rows.sparkSession.createDataFrame([], "message_id string, json string")
     per_tenant = rows.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
     joined = reqs.join(per_tenant, key, "left")
     # Item text -> JSON value text; a tenant without rows counts 0, all else null.
     pairs_map = []
-    for item, pair in norm.items():
-        value = F.col(names[pair])
-        if pair[0] == "COUNT":
+    for item in wanted:
+        value = F.col(names[known[item]])
+        if known[item][0] == "COUNT":
             value = F.coalesce(value, F.lit(0))
         pairs_map += [F.lit(item), value_json(value)]
     values = F.create_map(*pairs_map)
     obj = F.concat(F.lit("{"), F.array_join(F.transform(
-        "_tl_items", lambda x: F.concat(value_json(x), F.lit(":"), values[x])), ","), F.lit("}"))
+        "_tl_items", lambda x: F.concat(value_json(x), F.lit(":"), values[_one_spelling(x)])), ","), F.lit("}"))
     return joined.select("message_id", obj.alias("json"))
 
 

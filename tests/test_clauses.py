@@ -182,3 +182,54 @@ def test_run_requests_rejects_bad_clauses_only(spark, folder):
     plain = {mid for mid, f in fields.items() if f.type == "tenant_lookup"
              and f.select_list.strip() == "*" and f.order_by is None}
     assert answered <= set(fields) and answered & plain
+
+
+# Messages and rows made up for the test.
+def _small(spark, queries):
+    at = dt.datetime(2026, 6, 1)
+    rows = spark.createDataFrame([(i, "t1", i % 7, 1, at, at) for i in range(40)],
+                                 "id long, tenant_id string, score int, version int, updated_at timestamp, ingested_at timestamp")
+    messages = [(f"m{i:03d}", json.dumps({"query": q}), at, at, 1) for i, q in enumerate(queries)]
+    return spark.createDataFrame(messages, "message_id string, body string, sent_at timestamp, received_at timestamp, receive_count int"), rows
+
+
+def test_a_hopeless_request_leaves_the_others_their_answers(spark):
+    recent = "SELECT * FROM bronze.businesses WHERE (updated_at >= CURRENT_TIMESTAMP - INTERVAL '{}' DAY ) {};"
+    lookup = "SELECT {} FROM bronze.businesses WHERE tenant_id = 't1' {}"
+    messages, rows = _small(spark, [
+        recent.format(2_000_000_000, ""), recent.format(60, "ORDER BY score DESC LIMIT 5"), recent.format(3, ""), recent.format(60, "LIMIT 0"),
+        lookup.format("*", ""), lookup.format("id", "ORDER BY score LIMIT 3"), lookup.format("nope", ""), lookup.format("Count(*), max(ID)", ""),
+        lookup.format("SUM(tenant_id)", ""), lookup.format("id", "ORDER BY nope")])
+    found = defaultdict(list)
+    for r in clauses.run_requests(messages, rows).collect():
+        found[r.message_id].append((r.seq, r.kind, json.loads(r.json)))
+    answers = {m: len(a) for m, a in found.items() if a[0][1] != "rejected"}
+    assert answers == {"m000": 40, "m001": 5, "m004": 40, "m005": 3, "m007": 1}
+    assert [x[2]["id"] for x in sorted(found["m005"], key=lambda x: x[0])] == [0, 7, 14]
+    assert found["m007"][0][2] == {"Count(*)": 40, "max(ID)": 39}
+    assert {m for m, a in found.items() if a[0][1] == "rejected"} == {"m006", "m008", "m009"}
+
+
+def test_orderings_share_one_pass(spark, capsys):
+    """Neither jobs nor pairings of all rows grow with what requests ask for."""
+    from tenantline.operators import intake
+
+    def jobs_for(n):
+        queries = [f"SELECT * FROM bronze.businesses WHERE tenant_id = 't1' ORDER BY {', '.join(['score', 'id DESC', 'version'][:1 + i % 3])} LIMIT {i}"
+                   for i in range(n)]
+        queries += [f"SELECT * FROM bronze.businesses WHERE (updated_at >= CURRENT_TIMESTAMP - INTERVAL '{30 + i}' DAY ) ORDER BY score;"
+                    for i in range(n)]
+        messages, rows = _small(spark, queries)
+        fields = intake.request_fields(messages).persist()
+        fields.count()
+        spark.sparkContext.setJobGroup(f"orderings-{n}", "counted")
+        answers = [clauses.lookup_with_clauses(fields.where("type = 'tenant_lookup'"), rows), clauses.recent_changes_answers(fields, rows)]
+        spark.sparkContext.setJobGroup("rest", "")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"orderings-{n}")), answers
+
+    few, many = jobs_for(1), jobs_for(12)
+    assert few[0] == many[0] > 0
+    for answer in many[1]:
+        answer.explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
