@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantline.functions.jsonenc import positional_json, record_json
-from tenantline.operators import activation, intake, lookup, profile, rows as rowops
+from tenantline.operators import activation, history, intake, lookup, profile, rows as rowops
 from tenantline.operators import delivery
 from tenantline.operators.batching import BATCH_SIZE, ORDER_COLUMNS, ascending, batch_by_size
 from tenantline.operators.batching import payload_batches
 from tenantline.operators.sequence import number_within
-from tenantline.plans import export, reports
+from tenantline.plans import delivered, export, reports
 from tenantline.session import scratch_path
 from tenantline.sources import clustered, tables
 
@@ -101,6 +101,16 @@ def late_rows_job(spark, folder, max_lag_s: float = 3600.0):
     return rowops.late_rows(businesses(spark, folder), max_lag_s)
 
 
+def record_history_job(spark, folder):
+    """Every record version that was ever valid, with the time it was replaced."""
+    return history.record_history(businesses(spark, folder))
+
+
+def record_changes_job(spark, folder):
+    """What each new version of a record changed, field by field."""
+    return history.record_changes(history.record_history(businesses(spark, folder)))
+
+
 def order_by_job(spark, folder):
     """The tenant table numbered by balance descending, then id."""
     return rowops.order_by(businesses(spark, folder), [("balance", True), ("id", False)])
@@ -415,6 +425,19 @@ def delivery_summary_job(spark, folder):
     return reports.delivery_summary(batches, receipts)
 
 
+def load_delivered_rows_job(spark, folder):
+    """The rows that reached the endpoint, written as a typed table."""
+    batches, receipts, out = _receipts(spark, folder)
+    delivered.delivered_rows(batches, receipts, businesses(spark, folder).schema).write.parquet(f"{out}/rows")
+    return spark.read.parquet(f"{out}/rows")
+
+
+def request_delivery_job(spark, folder):
+    """Each lookup request with how many of its rows reached the endpoint."""
+    _, receipts, _ = _receipts(spark, folder)
+    return delivered.request_delivery(*_lookups(spark, folder), receipts)
+
+
 def delivery_rounds_job(spark, folder):
     out = run_folder(spark, "delivery_rounds")
     tenant_export_batches(spark, folder).write.mode("overwrite").parquet(f"{out}/batches")
