@@ -439,10 +439,12 @@ def request_delivery_job(spark, folder):
 
 
 def delivery_rounds_job(spark, folder):
+    """Deliver the export in rounds, each posting only the batches still pending."""
     out = run_folder(spark, "delivery_rounds")
     tenant_export_batches(spark, folder).write.mode("overwrite").parquet(f"{out}/batches")
     batches = spark.read.parquet(f"{out}/batches")
-    return delivery.delivery_rounds(batches, responses(spark, folder), out)
+    scripted = delivery.attach_script(batches, responses(spark, folder))
+    return delivery.delivery_rounds(scripted, delivery.ScriptedEndpoint(AS_OF), out)
 
 
 def retry_after_parse_job(spark, folder):
@@ -454,6 +456,13 @@ def retry_after_parse_job(spark, folder):
                        delivery.retry_after_date_col(F.col("retry_after")).alias("retry_at"))
 
 
-def http_row_sink_job(spark, folder):
-    """Post every tenant-table row as a positional JSON object, once, best effort."""
-    return delivery.post_rows(businesses(spark, folder), None)
+def http_row_sink_job(spark, folder, endpoint=None):
+    """Post every tenant-table row as a positional JSON object, once, best effort.
+
+    Without an ``endpoint`` the URL in the session's ``spark.tenantline.rows.url`` is used.  Where none
+    is set this is the discard port of the executor's own host, so every row is reported with an error.
+    """
+    endpoint = endpoint or delivery.HttpEndpoint(spark.conf.get("spark.tenantline.rows.url", "http://127.0.0.1:9/"))
+    out = run_folder(spark, "http_row_sink")
+    delivery.post_rows(businesses(spark, folder), endpoint).write.parquet(out)
+    return spark.read.parquet(out)
