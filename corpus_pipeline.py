@@ -43,17 +43,19 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every group of near-duplicates, the one with the smallest id."""
-    key = F.struct("doc_id", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("content"))
-    judged = neardup.near_duplicates(docs.select(key.alias("key"), "text"), id_col="key")
+    # The whole row travels as one column, so that its names can't clash with those added here.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    keyed = docs.select(F.struct("doc_id", F.xxhash64(row).alias("content")).alias("key"), "text", row.alias("row"))
+    judged = neardup.near_duplicates(keyed.select("key", "text"), id_col="key")
     # Documents to drop, and rows that repeat in full, of which one stays.
     doubtful = judged.groupBy("key").agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("rows")) \
         .where("not kept or rows > 1").checkpoint(eager=True)
     dropped = doubtful.where("not kept").select(F.xxhash64("key").alias("dropped"))
-    rows = bloom.marked(docs.withColumn("_key", F.xxhash64(key)), F.col("_key"), doubtful, F.xxhash64("key"),
-                        doubtful.count(), "_doubtful")
-    sure = rows.where("not _doubtful")
-    left = rows.where("_doubtful").join(dropped, F.col("_key") == F.col("dropped"), "left_anti").dropDuplicates(["_key"])
-    return sure.unionByName(left).drop("_key", "_doubtful")
+    rows = bloom.marked(keyed.select(F.xxhash64("key").alias("key"), "row"), F.col("key"), doubtful, F.xxhash64("key"),
+                        doubtful.count(), "doubtful")
+    sure = rows.where("not doubtful")
+    left = rows.where("doubtful").join(dropped, F.col("key") == F.col("dropped"), "left_anti").dropDuplicates(["key"])
+    return sure.unionByName(left).select("row.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -70,17 +72,17 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes, with the number of their ``copies``."""
-    plan = mixing.plan_copies(docs, SOURCE_WEIGHTS).select(
-        F.xxhash64("id", "source", "size").alias("_key"), F.col("copies").alias("_whole"), "rows", "extra")
-    sized = docs.withColumn("_key", F.xxhash64("doc_id", "source", mixing.word_count(F.col("text"))))
-    once = plan.where("rows = 1").select("_key", (F.col("_whole") + F.col("extra")).alias("copies")).where("copies > 0")
+    """The documents that the mix takes, with the number of their ``copies``; an earlier column of that name goes."""
+    plan = mixing.plan_copies(docs, SOURCE_WEIGHTS).select(F.xxhash64("id", "source", "size").alias("key"), "copies", "rows", "extra")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != "copies"]
+    sized = docs.select(F.xxhash64("doc_id", "source", mixing.word_count(F.col("text"))).alias("key"), F.struct(*kept).alias("row"))
+    once = plan.where("rows = 1").select("key", (F.col("copies") + F.col("extra")).alias("copies")).where("copies > 0")
     # Rows alike in id, source and size: the first ones by text get what is over.
     alike = plan.where("rows > 1")
-    turn = F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64("text")))
-    several = sized.join(alike, "_key").withColumn("copies", F.col("_whole") + (turn <= F.col("extra")).cast("long")) \
+    turn = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("row.text")))
+    several = sized.join(alike, "key").select("row", (F.col("copies") + (turn <= F.col("extra")).cast("long")).alias("copies")) \
         .where("copies > 0")
-    return sized.join(once, "_key").select(*docs.columns, "copies").unionByName(several.select(*docs.columns, "copies"))
+    return sized.join(once, "key").select("row", "copies").unionByName(several).select("row.*", "copies")
 
 
 STAGES = [

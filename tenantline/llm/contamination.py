@@ -236,7 +236,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     benchmark leaves every document clean.  ``keep_text`` adds the text.
     """
     checkpoint_dir(docs.sparkSession)
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("words"))
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("words")).distinct()
     total = items.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     blocks = 1 + 2 * total // BLOCK_BYTES
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -38,22 +39,50 @@ _AROUND = re.compile(
     r"|breadcrumbs?|footers?|masthead|comments?|replies|respond|disqus|cookies?|consent|notices?|popups?|modal|overlay"
     r"|newsletter|subscribe|subscription|signup|login|share|sharing|social|related|recommended|widgets?|toolbar|pagination|pager"
     r"|complementary|contentinfo|search|alert|gdpr)(?=$|[\s_-])", re.I)
+# Those of them that are words of articles too, and words that name a part of a page beside them.
+_TOPICS = frozenset("""alert banner banners consent login menu menus notice notices promotion promotions related recommended
+    replies respond search share sharing side signup social subscription""".split())
+_PARTS = frozenset("""area articles bar block blocks body box button buttons card cards container content group header icon icons inner
+    item items left link links list main media outer panel posts right row section slot stories title top wrap wrapper""".split())
 # What an open element of each kind is closed by, besides its own end tag.
 _CLOSED_BY = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
               "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"}, "option": {"option"}}
 _SCOPES = frozenset("article section div main table ul ol dl blockquote td th body aside nav footer header form".split())
 
 
+#: How far up a paragraph's points reach; what is left of them further up decides nothing.
+REACH = 100
+
+
+def _around(names: str) -> tuple[bool, bool]:
+    """Whether class, id and role put an element around the article, and whether that is in doubt.
+
+    It is in doubt for a name such as ``social-history``, where the listed word may be a topic.
+    """
+    doubt = False
+    for name in names.lower().split() if _AROUND.search(names) else ():
+        if _AROUND.search(name):
+            words = [w for w in re.split(r"[_-]+", name) if w and not w.isdigit()]
+            listed = {w for w in words if _AROUND.search(w)}
+            if not listed <= _TOPICS or all(w in listed or w in _PARTS for w in words):
+                return True, False
+            doubt = True
+    return False, doubt
+
+
 class _Tree:
     """Elements in page order, and the blocks of text under them."""
 
     def __init__(self):
-        self.tags, self.parents, self.outside = ["#page"], [-1], [False]
+        self.tags, self.parents, self.outside, self.doubtful = ["#page"], [-1], [False], [False]
+        # Of each element: whether it lies in an article, the block that its text belongs to, and the place in the stack of the
+        # nearest element that a new block may close or that shields those above it.
+        self.within, self.owner, self.closable = [False], [0], [0]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters within links
 
 
 def _parse(page: str) -> _Tree:
-    tree, stack, links = _Tree(), [0], 0
+    tree, stack, links, opened = _Tree(), [0], 0, Counter()
     run: list[str] = []
     linked = 0
 
@@ -61,8 +90,7 @@ def _parse(page: str) -> _Tree:
         nonlocal linked
         text = " ".join(html.unescape("".join(run)).split())
         if text:
-            owner = next(e for e in reversed(stack) if tree.tags[e] in _BLOCKS or e == 0)
-            tree.blocks.append((owner, text, min(linked, len(text))))
+            tree.blocks.append((tree.owner[stack[-1]], text, min(linked, len(text))))
         run.clear()
         linked = 0
 
@@ -70,6 +98,7 @@ def _parse(page: str) -> _Tree:
         nonlocal links
         for e in stack[depth:]:
             links -= tree.tags[e] == "a"
+            opened[tree.tags[e]] -= 1
         del stack[depth:]
 
     def text(piece: str) -> None:
@@ -89,7 +118,7 @@ def _parse(page: str) -> _Tree:
         if not tag:
             continue
         if m.group(2):
-            at = next((i for i in range(len(stack) - 1, 0, -1) if tree.tags[stack[i]] == tag), 0)
+            at = next(i for i in range(len(stack) - 1, 0, -1) if tree.tags[stack[i]] == tag) if opened[tag] else 0
             if at:
                 if any(tree.tags[e] in _BLOCKS for e in stack[at:]):
                     flush()
@@ -101,23 +130,30 @@ def _parse(page: str) -> _Tree:
         block = tag in _BLOCKS
         if block:
             flush()
-            for i in range(len(stack) - 1, 0, -1):
+            i = tree.closable[stack[-1]]
+            while i:
                 open_tag = tree.tags[stack[i]]
                 if tag in _CLOSED_BY.get(open_tag, ()):
                     close(i)
                     break
-                if open_tag in _SCOPES:
-                    break
+                i = 0 if open_tag in _SCOPES else tree.closable[stack[i - 1]]
         if tag in _VOID:
             continue
         names = " ".join(x for found in _NAMED.findall(m.group(4)) for x in found if x)
-        within = any(tree.tags[e] in ("article", "main") for e in stack)
-        away = (tag in _OUTSIDE or tag == "header" and not within or _HIDDEN.search(m.group(4)) is not None
-                or tag not in ("html", "body", "article", "main") and _AROUND.search(names) is not None)
+        above = stack[-1]
+        within = tree.within[above]
+        around, doubt = _around(names) if tag not in ("html", "body", "article", "main") else (False, False)
+        away = tag in _OUTSIDE or tag == "header" and not within or _HIDDEN.search(m.group(4)) is not None or around or doubt and not within
+        e = len(tree.tags)
         tree.tags.append(tag)
-        tree.parents.append(stack[-1])
-        tree.outside.append(away or tree.outside[stack[-1]])
-        stack.append(len(tree.tags) - 1)
+        tree.parents.append(above)
+        tree.outside.append(away or tree.outside[above])
+        tree.doubtful.append(doubt)
+        tree.within.append(within or tag in ("article", "main"))
+        tree.owner.append(e if block else tree.owner[above])
+        tree.closable.append(len(stack) if tag in _CLOSED_BY or tag in _SCOPES else tree.closable[above])
+        stack.append(e)
+        opened[tag] += 1
         links += tag == "a"
     if done < len(page):
         text(page[done:])
@@ -125,11 +161,29 @@ def _parse(page: str) -> _Tree:
     return tree
 
 
+def _without_link_lists(tree: _Tree) -> list[tuple[int, str, int]]:
+    """The blocks of text but for those in doubtful elements that are links for the most part."""
+    if True not in tree.doubtful:
+        return tree.blocks
+    n = len(tree.tags)
+    length, linked, away = [0] * n, [0] * n, [False] * n
+    for owner, text, in_links in tree.blocks:
+        length[owner] += len(text)
+        linked[owner] += in_links
+    for e in range(n - 1, 0, -1):
+        length[tree.parents[e]] += length[e]
+        linked[tree.parents[e]] += linked[e]
+    for e in range(1, n):
+        away[e] = away[tree.parents[e]] or tree.doubtful[e] and 4 * linked[e] >= length[e]
+    return [b for b in tree.blocks if not away[b[0]]]
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks in page order with an empty line between them, or an empty text."""
     if not page:
         return ""
     tree = _parse(page)
+    tree.blocks = _without_link_lists(tree)
     n = len(tree.tags)
     points, length, linked = [0.0] * n, [0] * n, [0] * n
     for owner, text, in_links in tree.blocks:
@@ -137,7 +191,7 @@ def main_text(page: str | None) -> str:
         # A paragraph's own element passes its points up whole, then ever less of them.
         e = tree.parents[owner] if tree.tags[owner] in ("p", "pre", "li", "td", "blockquote") else owner
         share = 1.0
-        while e >= 0:
+        while e >= 0 and share <= REACH:
             points[e] += worth / share
             share += 1
             e = tree.parents[e]

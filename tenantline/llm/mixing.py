@@ -2,10 +2,11 @@
 
 A source's target and its size fix how many copies each of its documents should
 have on average, such as 1.4.  Whole copies are given outright; the fraction is
-rounded so that the words taken add up.  Documents meet in pairs: the larger
-draws whether it goes up or down and moves words to or from the smaller until one
-of the two is whole, and the other meets the next.  Every move keeps the source's
-words in balance, so a source misses its target by less than one small document.
+rounded so that the words taken add up.  Documents meet in pairs and move words
+from one to the other until one of the two is whole; the other meets the next.
+Each meeting draws the direction anew, the likelier the shorter its way, so that
+every document keeps its share on average.  Every move keeps the source's words
+in balance, so a source misses its target by less than one small document.
 
 Pairs meet within groups of about ``GROUP`` documents.  What is left of each
 group, one document at most, meets the rest of other groups one level up, until
@@ -23,7 +24,7 @@ from tenantline.session import checkpoint_dir
 
 GROUP = 64
 MOST_COPIES = 3
-_ROW = "struct<size:long,id:{0},p:double,draw:double>"
+_ROW = "struct<size:long,id:{0},p:double>"
 
 
 def word_count(text: Column) -> Column:
@@ -64,38 +65,45 @@ def source_targets(sizes: DataFrame, weights: list[float]) -> DataFrame:
     return weighed.withColumn("target", F.least(cap.cast("double"), F.lit(per_weight) * F.col("weight"))).drop("weight")
 
 
-def _settle(rows: Column, last: bool, kind: str) -> Column:
+def _draw(seed: int, *of: Column) -> Column:
+    """A number from 0 to 1 that depends on nothing but the values given."""
+    return F.pmod(F.xxhash64(*of, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+
+
+def _settle(rows: Column, last: bool, kind: str, seed: int) -> Column:
     """Round one group, larger documents first.
 
     Gives ``whole``, the settled documents with ``up`` telling whether the
     fraction became a copy, and ``left``, the one still open.
     """
     row = _ROW.format(kind)
-    nothing = F.struct(F.lit(None).cast(row).alias("open"), F.lit(None).cast("boolean").alias("up"),
-                       F.array().cast(f"array<struct<id:{kind},size:long,up:boolean>>").alias("whole"))
+    nothing = F.struct(F.lit(None).cast(row).alias("open"), F.array().cast(f"array<struct<id:{kind},size:long,up:boolean>>").alias("whole"))
 
     def settled(x: Column, up: Column) -> Column:
         return F.array(F.struct(x["id"].alias("id"), x["size"].alias("size"), up.alias("up")))
 
     def opened(x: Column, p: Column) -> Column:
-        return F.struct(x["size"].alias("size"), x["id"].alias("id"), p.alias("p"), x["draw"].alias("draw"))
+        return F.struct(x["size"].alias("size"), x["id"].alias("id"), p.alias("p"))
 
     def meet(acc: Column, x: Column) -> Column:
-        a, up = acc["open"], acc["up"]
-        needs = F.when(up, 1 - a["p"]).otherwise(a["p"]) * a["size"]
-        gives = F.when(up, x["p"]).otherwise(1 - x["p"]) * x["size"]
-        rest = F.when(up, x["p"] - needs / x["size"]).otherwise(x["p"] + needs / x["size"])
-        moved = F.when(up, a["p"] + gives / a["size"]).otherwise(a["p"] - gives / a["size"])
-        return F.when(a.isNull(), F.struct(opened(x, x["p"]).alias("open"), (x["draw"] < x["p"]).alias("up"), acc["whole"].alias("whole"))) \
-            .when(needs <= gives, F.struct(opened(x, rest).alias("open"), (x["draw"] < rest).alias("up"),
-                                           F.concat(acc["whole"], settled(a, up)).alias("whole"))) \
-            .otherwise(F.struct(opened(a, moved).alias("open"), up.alias("up"), F.concat(acc["whole"], settled(x, ~up)).alias("whole")))
+        a = acc["open"]
+        ratio = x["size"] / a["size"]
+        rise, fall = F.least(1 - a["p"], x["p"] * ratio), F.least(a["p"], (1 - x["p"]) * ratio)
+        up = _draw(seed, a["id"], a["size"], x["id"], x["size"]) * (rise + fall) < fall
+        first = F.when(up, 1 - a["p"] <= x["p"] * ratio).otherwise(a["p"] <= (1 - x["p"]) * ratio)  # a is whole
+        rest = F.when(up, x["p"] - rise / ratio).otherwise(x["p"] + fall / ratio)
+        moved = F.when(up, a["p"] + rise).otherwise(a["p"] - fall)
+        return F.when(a.isNull(), F.struct(opened(x, x["p"]).alias("open"), acc["whole"].alias("whole"))) \
+            .when(first, F.struct(opened(x, rest).alias("open"), F.concat(acc["whole"], settled(a, up)).alias("whole"))) \
+            .otherwise(F.struct(opened(a, moved).alias("open"), F.concat(acc["whole"], settled(x, ~up)).alias("whole")))
 
     def finish(acc: Column) -> Column:
+        a = acc["open"]
         if last:
-            everything = F.when(acc["open"].isNull(), acc["whole"]).otherwise(F.concat(acc["whole"], settled(acc["open"], acc["up"])))
+            everything = F.when(a.isNull(), acc["whole"]).otherwise(
+                F.concat(acc["whole"], settled(a, _draw(seed, a["id"], a["size"]) < a["p"])))
             return F.struct(everything.alias("whole"), F.lit(None).cast(row).alias("left"))
-        return F.struct(acc["whole"].alias("whole"), acc["open"].alias("left"))
+        return F.struct(acc["whole"].alias("whole"), a.alias("left"))
 
     return F.aggregate(F.sort_array(rows, asc=False), nothing, meet, finish)
 
@@ -122,17 +130,16 @@ def plan_copies(docs: DataFrame, weights: list[float], id_col: str = "doc_id", s
         .withColumn("sure", F.floor("share"))
     most = targets.agg(F.max("members")).first()[0] or 0
     kind = sized.schema["id"].dataType.simpleString()
-    draw = F.pmod(F.xxhash64("id", "size", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     groups = F.ceil(F.col("members") / GROUP)
     open_ = known.where((F.col("size") > 0) & (F.col("share") > F.col("sure"))).select(
         "source", F.pmod(F.xxhash64("id", "size", F.lit(seed + 1)), groups).alias("group"),
-        F.struct("size", "id", (F.col("share") - F.col("sure")).alias("p"), draw.alias("draw")).alias("row"))
+        F.struct("size", "id", (F.col("share") - F.col("sure")).alias("p")).alias("row"))
     rounded, levels = None, 1
     while GROUP ** levels < most:
         levels += 1
     for level in range(levels):
         met = open_.groupBy("source", "group").agg(F.collect_list("row").alias("rows")) \
-            .select("source", "group", _settle(F.col("rows"), level == levels - 1, kind).alias("met")).checkpoint(eager=True)
+            .select("source", "group", _settle(F.col("rows"), level == levels - 1, kind, seed).alias("met")).checkpoint(eager=True)
         whole = met.select("source", F.explode("met.whole").alias("x")).where("x.up").select("source", "x.id", "x.size")
         rounded = whole if rounded is None else rounded.unionByName(whole)
         open_ = met.where("met.left is not null").select(

@@ -101,16 +101,21 @@ _OPEN, _CLOSE = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
 _AT = rf"(?:{_OPEN}(?:{_AT_WORD}|@){_CLOSE}|\s+(?:{_AT_WORD}|@)\s+)"
 _DOT = rf"(?:{_OPEN}(?:{_DOT_WORD}|\.){_CLOSE}|\s+(?:{_DOT_WORD})\s+)"
 _NAME = r"[A-Za-z0-9_%+-]+"
-# A disguised address disguises its sign, and a dot too unless the sign is in brackets.
+# A disguised address disguises its sign, and a dot too unless the sign is in brackets or the name before a
+# spelled-out sign has a digit, dot or underscore, as words of a sentence don't.  Names without an address after them are
+# matched as well, so that no text is gone over once for each of its names.
 _ADDRESS = re.compile(
-    rf"(?<![A-Za-z0-9._%+-]){_NAME}(?:(?:\.|{_DOT}){_NAME})*+"
-    rf"(?:{_OPEN}(?:{_AT_WORD}|@){_CLOSE}[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)+"
+    rf"(?<![A-Za-z0-9._%+-])(?P<name>{_NAME}(?:(?:\.|{_DOT}){_NAME})*+)"
+    rf"(?P<rest>{_OPEN}(?:{_AT_WORD}|@){_CLOSE}[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)+"
     rf"|{_AT}[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*{_DOT}[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)*"
-    rf"|@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*{_DOT}[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)*)", re.I)
+    rf"|@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*{_DOT}[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)*"
+    rf"|(?P<bare>\s+(?:{_AT_WORD})\s+[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{{2,}}(?![A-Za-z0-9-])))?", re.I)
+_TELLING_NAME = re.compile(r"[A-Za-z][0-9_]|[0-9_.][A-Za-z]")
+_BARE_SIGN = re.compile(rf"\s(?:{_AT_WORD})\s+[A-Za-z0-9-]{{1,63}}\.[A-Za-z0-9]", re.I)
 _ADDRESS_SIGN = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})", re.I)
 _BRACKETED = re.compile(rf"[\[({{<]\s*(?:{_AT_WORD}|@|{_DOT_WORD}|\.)\s*[\])}}>]", re.I)
 _NUMBER_RUN = re.compile(
-    rf"(?<!\w)(?:plus\s+|\+\s*)?(?:{_DIGIT_WORD}|[0-9]+)(?:(?:[\s,.()-]|{_DOT_WORD})*+(?:{_DIGIT_WORD}|[0-9]+)(?!\w))+", re.I)
+    rf"(?<!\w)(?:plus\s+|\+\s*)?(?:{_DIGIT_WORD}|[0-9]++)(?:(?:[\s,.()-]|{_DOT_WORD})*+(?:{_DIGIT_WORD}|[0-9]++)(?!\w))+", re.I)
 _NUMBER_PART = re.compile(rf"(?P<digit>{_DIGIT_WORD})|(?P<plus>plus\s+|\+\s*)|\s*(?P<dot>{_DOT_WORD}|\.)\s*|(?P<gap>[\s,()-]+)", re.I)
 
 
@@ -161,7 +166,8 @@ class Rewritten:
 
 def _address_edits(text: str) -> list[tuple[int, int, str]]:
     return [(m.start() + s.start(), m.start() + s.end(), "@" if s.lastgroup == "at" else ".")
-            for m in _ADDRESS.finditer(text) for s in _ADDRESS_SIGN.finditer(m.group())]
+            for m in _ADDRESS.finditer(text) if m["rest"] and (not m["bare"] or _TELLING_NAME.search(m["name"]))
+            for s in _ADDRESS_SIGN.finditer(m.group())]
 
 
 def _number_edits(text: str) -> list[tuple[int, int, str]]:
@@ -182,7 +188,7 @@ def disguised(text: str, known: list[Span]) -> list[Span]:
     """Identifiers that only the rewritten text shows, unless they lie within a ``known`` one."""
     looks = not text.isascii() and (_LOOKS.search(text) or _INVISIBLE.search(text))
     dots, digits = _spelled(text)
-    signs = dots or _BRACKETED.search(text)
+    signs = dots or _BRACKETED.search(text) or _BARE_SIGN.search(text)
     if not looks and not signs and not digits:
         return []
     out = Rewritten(text)

@@ -162,3 +162,14 @@ def test_mix_meets_targets(spark, rng, words):
         assert abs(taken - own[0].target) <= 60  # less than one document
         assert all(r.copies + (r.extra > 0) <= 3 for r in own)
     assert mixing.plan_copies(docs.where("false"), [1]).count() == 0
+
+
+def test_rounding_keeps_each_documents_share_on_average(spark):
+    # Many sources alike: one long document among short ones, each to be taken 0.3 times.
+    groups = spark.range(3000).selectExpr(
+        "id", "transform(sequence(0L, 20L), i -> named_struct('size', if(i = 0, 100L, 5L), 'id', id * 100 + i, 'p', 0.3D)) as rows")
+    settled = groups.select(mixing._settle(groups["rows"], True, "bigint", 0).alias("x")).selectExpr("inline(x.whole)")
+    means = settled.selectExpr("id % 100 as place", "cast(up as int) as up").groupBy("place").avg("up").collect()
+    assert len(means) == 21
+    for r in means:
+        assert abs(r["avg(up)"] - 0.3) < 0.045, r  # over five deviations

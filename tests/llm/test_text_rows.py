@@ -3,6 +3,7 @@
 import json
 import os
 import re
+import time
 
 import pytest
 
@@ -139,3 +140,29 @@ def test_url_rules(spark):
     pages = spark.createDataFrame([(1, u, "h") for u in cases] * 2, "page_id int, url string, host string")
     assert rows_of(urls.judge(pages, rules)) == sorted([(1, *v) for v in cases.values()] * 2, key=str)
     assert {r.verdict for r in urls.judge(pages, rules.where("false")).collect()} == {"allow"}
+
+
+def test_topics_in_names_are_no_page_parts():
+    page = """<article><p>First part.</p><div id="social-history"><p>About the past.</p></div><div class="share-buttons">Send</div>
+        <div class="related-reading"><a href="x">More of this</a></div><section class="user-comments"><p>Nice!</p></section></article>"""
+    assert extraction.main_text(page) == "First part.\n\nAbout the past."
+
+
+def test_address_with_a_spelled_sign_only():
+    # Made-up addresses.
+    found = {t: [t[s.start:s.end] for s in pii.disguised(t, [])] for t in (
+        "write to jane.doe at mail.example now", "joe_1 at mail.example", "look at mail.example", "part 2 at mail.example")}
+    assert list(found.values()) == [["jane.doe at mail.example"], ["joe_1 at mail.example"], [], []]
+
+
+@pytest.mark.parametrize("work, unit", [
+    (lambda t: pii.disguised(t, []), "a dot "), (lambda t: pii.disguised(t, []), "1one two three "),
+    (extraction.main_text, "<div>"), (extraction.main_text, "<div>some text"), (extraction.main_text, "<h2>a"),
+    (extraction.main_text, "<span></div>")])
+def test_time_grows_in_step_with_hostile_texts(work, unit):
+    def seconds(n):
+        start = time.process_time()
+        work(unit * n)
+        return time.process_time() - start
+
+    assert min(seconds(32_000) for _ in range(2)) < 0.1 + 7 * min(seconds(8_000) for _ in range(3))  # 16 if it were quadratic
