@@ -12,8 +12,8 @@
    count of those leaves the near copies of large groups.
 5. What is left of both joins nodes into groups.  Full sets are compared within blocks of a
    group, each with the group's most typical node, so that near copies of one text
-   meet without all their pairs.  Nodes still apart then meet every node of their
-   group whose size allows a link.
+   meet without all their pairs.  Nodes still apart then meet those that differ from the
+   typical node in the same rare shingles.
 
 Only links proven on full sets count; documents they connect form a component.
 """
@@ -37,6 +37,7 @@ INDEXED = 10
 SKETCH = 32
 SHORT_LIST = 200
 BLOCK = 128
+COUNTERS = 1 << 18
 
 
 def _digest(values: np.ndarray) -> bytes:
@@ -276,57 +277,96 @@ def _labels(nodes: DataFrame, source: DataFrame, percent: int, words: int) -> Da
     return done.union(_remaining(large, joined, source, centres, percent, words))
 
 
+def _rare_first(often: np.ndarray):
+    """The ``most`` first of each node's ``apart`` with their ``place`` from 1, in one order for all nodes: the rarer first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = batch.column("apart")
+            values, ends = apart.flatten().to_numpy(), np.cumsum(np.diff(apart.offsets.to_numpy()))
+            firsts = []
+            for own, most in zip(np.split(values, ends[:-1]), batch.column("most").to_numpy()):
+                firsts.append(own[np.lexsort((own, often[own & (len(often) - 1)]))][:max(0, most)])
+            lengths = [len(x) for x in firsts]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row").take(pa.array(np.repeat(np.arange(len(lengths)), lengths))),
+                 pa.array(np.concatenate(firsts)), pa.array(np.concatenate([np.arange(1, n + 1) for n in lengths]))],
+                ["id", "value", "place"])
+
+    return run
+
+
+def _differences(placed: DataFrame, source: DataFrame, words: int) -> DataFrame:
+    """``value`` and ``place`` of the first ``most`` shingles that a node has and its group's centre hasn't, or the reverse.
+
+    They stand beside the columns of ``placed``.
+    How often a value differs is counted in ``COUNTERS`` places by its last bits, so the counts have a fixed size.
+    Values that fall together stand further back than they could, which costs time, not links.
+    """
+    sets = _sets_of(placed, source, words).select("node", "shingles")
+    centre = placed.where("node = centre").join(sets, "node").select(F.col("group").alias("of"), F.col("shingles").alias("middle"))
+    apart = F.array_union(F.array_except("shingles", "middle"), F.array_except("middle", "shingles"))
+    each = placed.select("node", "group", "most", F.struct(*placed.columns).alias("row")).join(sets, "node") \
+        .join(centre, F.col("group") == F.col("of")).select("row", "most", apart.alias("apart")).checkpoint(eager=True)
+    often = np.zeros(COUNTERS, dtype=np.int64)
+    counts = each.select(F.explode("apart").alias("value")).groupBy(F.col("value").bitwiseAND(F.lit(COUNTERS - 1)).alias("at")) \
+        .agg(F.count(F.lit(1)).alias("n")).toArrow()
+    often[counts.column("at").to_numpy()] = counts.column("n").to_numpy()
+    return each.where("size(apart) > 0").mapInArrow(_rare_first(often), tables.with_id(
+        each.schema["row"].dataType, "value long, place long")).select("id.*", "value", "place")
+
+
 def _remaining(large: DataFrame, labels: DataFrame, source: DataFrame, centres: DataFrame, percent: int,
                words: int) -> DataFrame:
     """Labels of large groups after the links that their blocks could not show.
 
-    Nodes connected with the group's centre need no link among each other.  Any other node and its
-    partner differ little from each other but much from the centre, so what sets them apart from it
-    must be the same for the most part.  Copies with edits of their own don't pass that test.
+    Nodes connected with the group's centre need no link among each other.  Any other node differs
+    much from the centre but little from its partners, so it has in common with each of them a number of
+    differences from the centre.  With the rare ones first, the first few of both
+    must then have one in common.  Copies with edits of their own have none.
     """
     s = percent / 100
+    apart = (1 - s) / (1 + s)  # similar sets differ in no more than this part of their sizes' sum
     placed = large.join(labels, "node")
     main = placed.join(centres, F.col("node") == F.col("centre"), "left_semi").select(
-        "group", F.col("component").alias("main"), F.col("n").alias("centre_n"))
-    # away: shingles that a node has and the centre hasn't, or the reverse; common: those that others may share.
+        "group", F.col("component").alias("main"), F.col("node").alias("centre"), F.col("n").alias("centre_n"))
     placed = placed.join(main, "group").withColumns({
-        "inside": F.col("component") == F.col("main"), "away": F.col("n") + F.col("centre_n") - 2 * F.col("both"),
-        "common": F.col("shared") + F.col("centre_n") - 2 * F.col("both")}).drop("main", "centre_n", "both").checkpoint(eager=True)
-
-    def possible(x: str, y: str) -> Column:
-        """Whether sets of these sizes, distances and common differences can be similar."""
-        sizes = F.col(f"{x}.n") + F.col(f"{y}.n")
-        alike = F.col(f"{x}.away") + F.col(f"{y}.away") - (1 - s) / (1 + s) * sizes <= 2 * F.least(f"{x}.common", f"{y}.common") + 1e-6
-        fits = F.least(f"{x}.n", f"{y}.n") >= s * F.greatest(f"{x}.n", f"{y}.n") - 1e-6
-        return alike & fits & (F.least(f"{x}.shared", f"{y}.shared") >= s / (1 + s) * sizes - 1e-6)
-
-    def band(n: Column) -> Column:
-        return F.floor(F.log(F.greatest(F.lit(1.0), n)) / math.log(1.03)).cast("int")
-
-    # A partner has no fewer than s * n shingles, and no more than what the node shares with others allows.
-    most = F.col("shared") * (1 + 1 / s) - F.col("n") + 1e-6
-    asking = placed.where(~F.col("inside") & (most >= s * F.col("n"))).withColumn(
-        "band", F.explode(F.sequence(band(s * F.col("n") - 1e-6), band(most))))
-    pairs = asking.alias("a").join(placed.withColumn("band", band(F.col("n"))).alias("b"), (
-        F.col("a.group") == F.col("b.group")) & (F.col("a.band") == F.col("b.band")) & (
-        F.col("a.component") != F.col("b.component")) & possible("a", "b")).select(
-            F.col("a.node").alias("a"), F.col("a.component").alias("c"), F.col("b.node").alias("b"), F.col("b.component").alias("d")).checkpoint(eager=True)
-    placed = placed.select("node", "row", "component")
+        "inside": F.col("component") == F.col("main"), "away": F.col("n") + F.col("centre_n") - 2 * F.col("both")}).checkpoint(eager=True)
+    final = placed.select("node", "component")
+    if placed.where("not inside").isEmpty():
+        return final
+
+    # How many differences a node must share with any partner: one outside, and one that has a partner outside.
+    least = F.greatest(F.lit(1.0), F.col("away") - F.col("n") * (1 - s) / s)
+    outside = F.greatest(least, (F.col("away") - apart * (F.col("n") + F.col("centre_n"))) / 2)
+    partner = F.greatest(least, (F.col("away") + apart * (F.col("centre_n") - F.col("n"))) / 2)
+    placed = placed.withColumns({"asks": F.when(~F.col("inside"), F.col("away") - F.ceil(outside - 1e-6) + 1).otherwise(0),
+                                 "answers": F.col("away") - F.ceil(partner - 1e-6) + 1}) \
+        .withColumn("most", F.greatest("asks", "answers"))
+    first = _differences(placed, source, words).checkpoint(eager=True)
+    asking, asked = first.where("place <= asks").alias("a"), first.where("place <= answers").alias("b")
+    # From their first common difference on, both must have as many as the pair needs.
+    needed = (F.col("a.away") + F.col("b.away") - apart * (F.col("a.n") + F.col("b.n"))) / 2 - 1e-6
+    left = F.least(F.col("a.away") - F.col("a.place"), F.col("b.away") - F.col("b.place")) + 1
+    fits = F.least("a.n", "b.n") >= s * F.greatest("a.n", "b.n") - 1e-6
+    pairs = asking.join(asked, (F.col("a.group") == F.col("b.group")) & (F.col("a.value") == F.col("b.value")) & (
+        F.col("a.component") != F.col("b.component")) & (left >= needed) & fits).select(
+            F.col("a.node").alias("a"), F.col("a.component").alias("c"), F.col("b.node").alias("b"), F.col("b.component").alias("d")) \
+        .distinct().checkpoint(eager=True)
     if pairs.isEmpty():
-        return placed.drop("row")
+        return final
     asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = _sets_of(placed.join(asked, "node"), source, words).checkpoint(eager=True)
+    sets = _sets_of(placed.select("node", "row").join(asked, "node"), source, words).checkpoint(eager=True)
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     late = pairs.join(left, "a").join(right, "b") \
         .where(100 * common >= percent * (F.size("x") + F.size("y") - common)) \
         .select(F.col("c").alias("a"), F.col("d").alias("b")).distinct().checkpoint(eager=True)
-    placed = placed.drop("row")
     if late.isEmpty():
-        return placed
+        return final
     merged = graphs.components(late).withColumnsRenamed({"node": "from", "component": "to"})
-    return placed.join(merged, F.col("component") == F.col("from"), "left").select(
+    return final.join(merged, F.col("component") == F.col("from"), "left").select(
         "node", F.coalesce("to", "component").alias("component"))
 
 
