@@ -4,8 +4,8 @@ Every row of a request arrives with the request, so inside one request only
 the size limit can cut; a time cut can only fall at a request boundary.  The
 cut points are therefore found from the requests alone: per tenant, walk the
 requests in arrival order keeping the open batch (number, first arrival, fill).
-The walk is sequential per tenant but runs over requests, not rows, in a
-grouped ``applyInPandas``.  Each request then gets three numbers, and every
+The walk is sequential per tenant but runs over requests, not rows, and passes
+through each sorted partition once.  Each request then gets three numbers, and every
 exported row's batch follows arithmetically from its position ``r`` in the
 request:
 
@@ -19,8 +19,11 @@ rows.
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tenantline.functions.jsonenc import ordered_json_array
 from tenantline.plans.export import numbered_rows, numbered_table, requested_rows
@@ -28,50 +31,93 @@ from tenantline.session import materialize
 
 KEY = "tenant_id"
 
-PLAN_SCHEMA = ("tenant_id string, message_id string, k long, cont_batch long, cont_fill long, "
-               "next_batch long")
+_WALK_IN = ["tenant_id", "message_id", "arrival_us", "c", "batch_no", "first_us", "fill"]
+_CUTS = ["message_id", "k", "cont_batch", "cont_fill", "next_batch"]
+_WALKED = pa.schema([("tenant_id", pa.string()), ("message_id", pa.string())] + [
+    (name, pa.int64()) for name in [*_CUTS[1:], "end_batch", "end_first", "end_fill"]])
 
 
-def walk(requests: pd.DataFrame, size: int, flush_us: int, batch_no: int = -1,
-         first: int | None = None, fill: int = 0):
-    """Walk one tenant's requests from an open-batch state; return (plan rows, end state).
+NO_BATCH = (-1, None, 0)
+
+
+def place_request(arrival: int, c: int, state: tuple, size: int, flush_us: int):
+    """Put one request of ``c`` rows behind a tenant's open batch; return (cut points, state after it).
 
     The state is ``(batch_no, first_us, fill)`` of the tenant's last batch
-    (``fill == 0``: none open).
+    (``fill == 0``: none open).  The cut points are k, cont_batch, cont_fill and next_batch.
     """
-    requests = requests.sort_values(["arrival_us", "message_id"], kind="mergesort")
-    out = []
-    for tenant, msg, arrival, c in zip(requests["tenant_id"], requests["message_id"],
-                                       requests["arrival_us"], requests["c"]):
-        if fill > 0 and arrival - first >= flush_us:
-            fill = 0  # time cut just before this request's first row
-        if fill == 0 or fill >= size:
-            k, cont_batch, cont_fill = 0, -1, 0
-        else:
-            k = min(int(c), size - fill)
-            cont_batch, cont_fill = batch_no, fill
-            fill += k
-        rest = int(c) - k
-        next_batch = batch_no + 1
-        if rest > 0:
-            full, part = divmod(rest, size)
-            batch_no = batch_no + full + (1 if part else 0)
-            first = arrival
-            fill = part if part else size
-        out.append((tenant, msg, k, cont_batch, cont_fill, next_batch))
-    return out, (batch_no, first, fill)
+    batch_no, first, fill = state
+    if fill > 0 and arrival - first >= flush_us:
+        fill = 0  # time cut just before this request's first row
+    if fill == 0 or fill >= size:
+        k, cont_batch, cont_fill = 0, -1, 0
+    else:
+        k = min(c, size - fill)
+        cont_batch, cont_fill = batch_no, fill
+        fill += k
+    next_batch = batch_no + 1
+    if c > k:
+        full, part = divmod(c - k, size)
+        batch_no = batch_no + full + (1 if part else 0)
+        first, fill = arrival, part if part else size
+    return (k, cont_batch, cont_fill, next_batch), (batch_no, first, fill)
 
 
 def plan_cuts(requests: pd.DataFrame, size: int, flush_us: int) -> pd.DataFrame:
-    """Cut points for one tenant's requests (sorted by arrival, then message id).
+    """Cut points of one tenant's requests, whose columns are tenant_id, message_id, arrival_us and c (rows per request).
 
-    ``requests`` has columns tenant_id, message_id, arrival_us, c (rows per
-    request).  Returns one row per request with k, cont_batch, cont_fill and
-    next_batch.
+    Returns one row per request with k, cont_batch, cont_fill and next_batch.
     """
-    out, _ = walk(requests, size, flush_us)
-    return pd.DataFrame(out, columns=["tenant_id", "message_id", "k", "cont_batch", "cont_fill",
-                                      "next_batch"])
+    ordered = pa.Table.from_pandas(requests.sort_values(["arrival_us", "message_id"])[_WALK_IN[:4]], preserve_index=False)
+    for name in _WALK_IN[4:]:
+        ordered = ordered.append_column(name, pa.nulls(len(ordered), pa.int64()))
+    walked = pa.Table.from_batches(walk_tenants(size, flush_us)(ordered.to_batches()), _WALKED)
+    return walked.filter(pc.is_valid(walked["message_id"])).select(["tenant_id", *_CUTS]).to_pandas()
+
+
+def walk_tenants(size: int, flush_us: int):
+    """Arrow function that walks the requests of many tenants, one after the other.
+
+    Rows come sorted by tenant, then arrival and message id.  A row without message id holds the
+    tenant's state so far and comes first.  Returns a row per request with its cut points and a row
+    without message id per tenant with its state at the end.
+    """
+
+    def run(batches):
+        tenant, state = None, NO_BATCH
+        for batch in batches:
+            out = []
+            for name, msg, arrival, c, *before in zip(*(column.to_pylist() for column in batch.columns)):
+                if name != tenant:
+                    if tenant is not None:
+                        out.append((tenant, None, 0, -1, 0, -1, *state))
+                    tenant, state = name, NO_BATCH
+                if msg is None:
+                    state = tuple(before)
+                else:
+                    cuts, state = place_request(arrival, c, state, size, flush_us)
+                    out.append((name, msg, *cuts, None, None, None))
+            if out:
+                yield pa.record_batch(list(map(list, zip(*out))), schema=_WALKED)
+        if tenant is not None:
+            yield pa.record_batch([[v] for v in (tenant, None, 0, -1, 0, -1, *state)], schema=_WALKED)
+
+    return run
+
+
+def walked_requests(reqs: DataFrame, state: DataFrame | None, key: str, size: int, flush_us: int) -> DataFrame:
+    """Cut points of every request and the end state of every tenant (see :func:`walk_tenants`).
+
+    A tenant's requests are read in order from one sorted partition, so neither their number nor
+    the number of tenants is bounded by a task's memory.
+    """
+    walk_in = reqs.select(F.col(key).alias("tenant_id"), "message_id", F.unix_micros("requested_at").alias("arrival_us"), "c",
+                          *[F.lit(None).cast("long").alias(c) for c in _WALK_IN[4:]])
+    if state is not None:
+        walk_in = walk_in.unionByName(state.select(F.col(key).alias("tenant_id"), *_WALK_IN[4:]), allowMissingColumns=True)
+    ordered = walk_in.repartition("tenant_id").sortWithinPartitions(
+        "tenant_id", F.col("message_id").isNotNull(), "arrival_us", "message_id")
+    return ordered.mapInArrow(walk_tenants(size, flush_us), from_arrow_schema(_WALKED)).withColumnRenamed("tenant_id", key)
 
 
 def place_rows(reqs: DataFrame, plan: DataFrame, numbered: DataFrame, key: str,
@@ -106,11 +152,7 @@ def batch_by_size_or_time(requests: DataFrame, rows: DataFrame, key: str = KEY,
     wanted = requested_rows(rows.where(F.col(key).isNotNull()), requests, key)
     counted = wanted.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
     reqs = requests.select("message_id", key, "requested_at").join(counted, key, "inner")
-    plan_in = reqs.select(key, "message_id", F.unix_micros("requested_at").alias("arrival_us"),
-                          "c")
-    flush_us = flush_ms * 1000
-    plan = plan_in.groupBy(key).applyInPandas(
-        lambda pdf: plan_cuts(pdf, size, flush_us), PLAN_SCHEMA.replace("tenant_id", key, 1))
+    plan = walked_requests(reqs, None, key, size, flush_ms * 1000).where("message_id is not null").select(key, *_CUTS)
     numbered = numbered_rows(wanted, key)
     return assemble(place_rows(reqs, plan, numbered, key, size), key)
 
@@ -120,31 +162,6 @@ def batch_by_size_or_time(requests: DataFrame, rows: DataFrame, key: str = KEY,
 STATE_SCHEMA = "tenant_id string, batch_no long, first_us long, fill long, watermark_us long"
 BUFFER_SCHEMA = "tenant_id string, batch_no bigint, pos bigint, requested_at timestamp, json string"
 OUT_SCHEMA = "tenant_id string, batch_no bigint, n_rows int, first_arrival timestamp, payload string"
-_WALK_OUT = ("tenant_id string, message_id string, k long, cont_batch long, cont_fill long, "
-             "next_batch long, end_batch long, end_first long, end_fill long")
-
-
-def _walk_group(size: int, flush_us: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        state = pdf[pdf["message_id"].isna()]
-        reqs = pdf[pdf["message_id"].notna()]
-        if len(state):
-            s = state.iloc[0]
-            start = (int(s["batch_no"]), None if pd.isna(s["first_us"]) else int(s["first_us"]),
-                     int(s["fill"]))
-        else:
-            start = (-1, None, 0)
-        out, end = walk(reqs, size, flush_us, *start)
-        cols = ["tenant_id", "message_id", "k", "cont_batch", "cont_fill", "next_batch"]
-        frame = pd.DataFrame(out, columns=cols)
-        tenant = pdf["tenant_id"].iloc[0]
-        tail = pd.DataFrame([(tenant, None, 0, -1, 0, -1)], columns=cols)
-        frame = pd.concat([frame, tail], ignore_index=True)
-        frame["end_batch"], frame["end_first"], frame["end_fill"] = end[0], end[1], end[2]
-        return frame
-
-    return run
-
 
 def _latest(spark, path: str, before: int, schema: str) -> DataFrame:
     """The folder of the last trigger before ``before`` (empty if none)."""
@@ -165,11 +182,11 @@ def _latest(spark, path: str, before: int, schema: str) -> DataFrame:
 
 def batch_by_size_or_time_stream(spark, landing_dir: str, rows: DataFrame, out_dir: str,
                                  checkpoint: str, size: int = 100, flush_ms: int = 1000,
-                                 max_files: int = 1, available_now: bool = False,
+                                 max_files: int | None = None, available_now: bool = False,
                                  interval: str = "1 second", key: str = KEY):
     """Size-or-time batches over a stream of landed queue messages.
 
-    Each trigger continues every tenant's open batch from the state table of
+    A trigger takes every new file, or at most ``max_files``, and continues every tenant's open batch from the state table of
     the previous trigger (``state``: batch number, first arrival, fill;
     ``buffer``: the open batches' rows).  A batch is written to ``batches``
     once it is full, once a later batch of its tenant exists, or once an
@@ -181,10 +198,9 @@ def batch_by_size_or_time_stream(spark, landing_dir: str, rows: DataFrame, out_d
     """
     from tenantline.operators import intake
     from tenantline.sources.tables import MESSAGE_SCHEMA
-    from tenantline.streaming.flows import _read_all, _trigger, _write_batch
+    from tenantline.streaming.flows import _files, _read_all, _trigger, _write_batch
 
-    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files) \
-        .parquet(landing_dir)
+    stream = _files(spark, MESSAGE_SCHEMA, max_files).parquet(landing_dir)
     flush_us = flush_ms * 1000
     answered_dir, state_dir = f"{out_dir}/answered", f"{out_dir}/state"
     buffer_dir, batches_dir = f"{out_dir}/buffer", f"{out_dir}/batches"
@@ -202,17 +218,8 @@ def batch_by_size_or_time_stream(spark, landing_dir: str, rows: DataFrame, out_d
             counts_all, key, "inner"))
         state = _latest(spark, state_dir, batch_id, STATE_SCHEMA)
         prev_mark = state.agg(F.max("watermark_us")).first()[0]
-        walk_in = reqs.select(key, "message_id", F.unix_micros("requested_at").alias("arrival_us"),
-                              "c", F.lit(None).cast("long").alias("batch_no"),
-                              F.lit(None).cast("long").alias("first_us"),
-                              F.lit(None).cast("long").alias("fill"))
-        carried = state.select(key, F.lit(None).cast("string").alias("message_id"),
-                               F.lit(None).cast("long").alias("arrival_us"),
-                               F.lit(None).cast("long").alias("c"), "batch_no", "first_us", "fill")
-        walked = materialize(walk_in.unionByName(carried).groupBy(key).applyInPandas(
-            _walk_group(size, flush_us), _WALK_OUT))
-        plan = walked.where(F.col("message_id").isNotNull()).select(
-            key, "message_id", "k", "cont_batch", "cont_fill", "next_batch")
+        walked = materialize(walked_requests(reqs, state, key, size, flush_us))
+        plan = walked.where(F.col("message_id").isNotNull()).select(key, *_CUTS)
         ends = walked.where(F.col("message_id").isNull()).select(
             key, F.col("end_batch").alias("batch_no"), F.col("end_first").alias("first_us"),
             F.col("end_fill").alias("fill"))
@@ -220,13 +227,11 @@ def batch_by_size_or_time_stream(spark, landing_dir: str, rows: DataFrame, out_d
         mark = max(x for x in (mark, prev_mark, -(2**62)) if x is not None)
         placed = place_rows(reqs, plan, numbered_all, key, size)
         pool = placed.unionByName(_latest(spark, buffer_dir, batch_id, BUFFER_SCHEMA))
-        sizes = pool.groupBy(key, "batch_no").agg(
-            F.count(F.lit(1)).alias("_n"), F.min(F.unix_micros("requested_at")).alias("_first"))
-        status = sizes.join(ends.select(key, F.col("batch_no").alias("_end")), key, "left")
-        closed = (F.col("_n") >= size) | (F.col("batch_no") < F.col("_end")) | \
-            (F.col("_first") + F.lit(flush_us) <= F.lit(mark))
-        flagged = materialize(pool.join(status.select(key, "batch_no", closed.alias("_closed")),
-                                        [key, "batch_no"]))
+        # Only a tenant's last batch can be open, and its fill and first arrival are those of the walk.
+        last = ends.select(key, F.col("batch_no").alias("_end"), ((F.col("fill") >= size) | (
+            F.col("first_us") + F.lit(flush_us) <= F.lit(mark))).alias("_full"))
+        flagged = materialize(pool.join(last, key).withColumn("_closed", (F.col("batch_no") < F.col("_end")) | F.col("_full"))
+                              .drop("_end", "_full"))
         _write_batch(assemble(flagged.where("_closed").drop("_closed"), key), batches_dir,
                      batch_id)
         _write_batch(flagged.where(~F.col("_closed")).drop("_closed"), buffer_dir, batch_id)
