@@ -28,7 +28,10 @@ def folder_queue(folder, hidden_for=3600.0):
                     number, _, hidden_until = name.partition("@")
                     if len(out) < most and float(hidden_until or 0) <= time.time():
                         receipt = f"{number}@{time.time() + hidden_for}"
-                        os.rename(f"{folder}/{name}", f"{folder}/{receipt}")
+                        try:
+                            os.rename(f"{folder}/{name}", f"{folder}/{receipt}")
+                        except FileNotFoundError:  # another reader received it first
+                            continue
                         now = dt.datetime.now(dt.timezone.utc)
                         out.append({"message_id": number, "body": "{}", "sent_at": now, "received_at": now, "receive_count": 1, "receipt": receipt})
                 return out
