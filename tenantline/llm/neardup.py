@@ -38,6 +38,7 @@ SKETCH = 32
 SHORT_LIST = 200
 BLOCK = 128
 COUNTERS = 1 << 18
+COUNTER_ROW = 1 << 10
 
 
 def _digest(values: np.ndarray) -> bytes:
@@ -258,9 +259,7 @@ def _labels(nodes: DataFrame, source: DataFrame, percent: int, words: int) -> Da
         large = grouped.where(within)
         held = _shared_sizes(_sets_of(large, source, words)).select("node", "shared").distinct()
         large = large.join(held, "node").checkpoint(eager=True)
-        # The most typical node shares most of its shingles; it sits in every block.
-        centres = large.groupBy("group").agg(F.max(F.struct((F.col("shared") / F.col("n")).alias("part"), "n", "node")).alias("x")) \
-            .select(F.col("x.node").alias("centre"))
+        centres = _centres(large, percent)
         members = members.unionByName(large.drop("shared").join(centres, F.col("node") == F.col("centre")).withColumns(
             {"block": F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)), "typical": F.lit(True)}).drop("centre"))
     found = _texts_of(members, source).groupBy("group", "block").applyInArrow(
@@ -277,6 +276,42 @@ def _labels(nodes: DataFrame, source: DataFrame, percent: int, words: int) -> Da
     return done.union(_remaining(large, joined, source, centres, percent, words))
 
 
+def _centres(large: DataFrame, percent: int) -> DataFrame:
+    """The ``centre`` of each group, its most typical node; it sits in every block.
+
+    It shares most of its shingles, among nodes about as large as the median.  A much longer text is similar
+    to none of the others, and all of them would differ from it in thousands of shingles.
+    """
+    middle = large.groupBy(F.col("group").alias("of")).agg(F.expr("percentile_disc(0.5) within group (order by n)").cast("long").alias("middle"))
+    usual = 100 * F.least("n", "middle") >= percent * F.greatest("n", "middle")
+    return large.join(middle, F.col("group") == F.col("of")).where(usual).groupBy("group") \
+        .agg(F.max(F.struct((F.col("shared") / F.col("n")).alias("part"), "n", "node")).alias("x")).select(F.col("x.node").alias("centre"))
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each place occurs among the last bits of a partition's values, ``COUNTER_ROW`` places a row."""
+    often = np.zeros(COUNTERS, dtype=np.int64)
+    for batch in batches:
+        often += np.bincount(batch.column(0).flatten().to_numpy() & (COUNTERS - 1), minlength=COUNTERS)
+    rows = often.reshape(-1, COUNTER_ROW)
+    used = np.flatnonzero(rows.any(axis=1))
+    yield pa.RecordBatch.from_arrays([pa.array(used), _lists(list(rows[used]))], ["at", "counts"])
+
+
+def _add_tallies(table: pa.Table) -> pa.Table:
+    counts = table.column("counts").combine_chunks().flatten().to_numpy().reshape(-1, COUNTER_ROW).sum(axis=0)
+    return pa.table({"at": table.column("at").slice(0, 1), "counts": _lists([counts])})
+
+
+def _often(each: DataFrame) -> np.ndarray:
+    """How often each of ``COUNTERS`` places occurs in the ``apart`` of all rows."""
+    schema = "at long, counts array<long>"
+    often = np.zeros((COUNTERS // COUNTER_ROW, COUNTER_ROW), dtype=np.int64)
+    for row in each.select("apart").mapInArrow(_tally, schema).groupBy("at").applyInArrow(_add_tallies, schema).collect():
+        often[row["at"]] = row["counts"]
+    return often.ravel()
+
+
 def _rare_first(often: np.ndarray):
     """The ``most`` first of each node's ``apart`` with their ``place`` from 1, in one order for all nodes: the rarer first."""
 
@@ -308,11 +343,7 @@ def _differences(placed: DataFrame, source: DataFrame, words: int) -> DataFrame:
     apart = F.array_union(F.array_except("shingles", "middle"), F.array_except("middle", "shingles"))
     each = placed.select("node", "group", "most", F.struct(*placed.columns).alias("row")).join(sets, "node") \
         .join(centre, F.col("group") == F.col("of")).select("row", "most", apart.alias("apart")).checkpoint(eager=True)
-    often = np.zeros(COUNTERS, dtype=np.int64)
-    counts = each.select(F.explode("apart").alias("value")).groupBy(F.col("value").bitwiseAND(F.lit(COUNTERS - 1)).alias("at")) \
-        .agg(F.count(F.lit(1)).alias("n")).toArrow()
-    often[counts.column("at").to_numpy()] = counts.column("n").to_numpy()
-    return each.where("size(apart) > 0").mapInArrow(_rare_first(often), tables.with_id(
+    return each.where("size(apart) > 0").mapInArrow(_rare_first(_often(each)), tables.with_id(
         each.schema["row"].dataType, "value long, place long")).select("id.*", "value", "place")
 
 

@@ -173,3 +173,17 @@ def test_rounding_keeps_each_documents_share_on_average(spark):
     assert len(means) == 21
     for r in means:
         assert abs(r["avg(up)"] - 0.3) < 0.045, r  # over five deviations
+
+
+def test_a_groups_centre_has_a_usual_length(spark):
+    sizes = [90, 95, 100, 105, 110, 5000]  # the long text has all of its shingles in common with others
+    rows = [(b"g", bytes([i]), n, n if n == 5000 else n - 10 + i) for i, n in enumerate(sizes)]
+    centres = neardup._centres(spark.createDataFrame(rows, "group binary, node binary, n long, shared long"), 80)
+    assert [bytes(r.centre) for r in centres.collect()] == [bytes([4])]
+
+
+def test_tallies_count_every_value(spark, rng):
+    values = [[rng.randrange(-2**63, 2**63) for _ in range(rng.randrange(5))] + [7] for _ in range(50)]
+    each = spark.createDataFrame([(v,) for v in values], "apart array<long>").repartition(3)
+    assert neardup._often(each).tolist() == np.bincount(
+        np.array(sum(values, [])) & (neardup.COUNTERS - 1), minlength=neardup.COUNTERS).tolist()
