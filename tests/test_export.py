@@ -105,3 +105,23 @@ def test_hot_tenant_spreads_over_partitions(spark, monkeypatch):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert sorted(r.seq for r in spread) == list(range(4000))
     assert len({r.p for r in spread}) > 3
+
+
+def test_copies_of_a_row_are_sent_once_to_neighbouring_batches(spark, monkeypatch):
+    """Batches are those of the sequence, whether a tenant's rows fill less or more than a stretch of batches."""
+    monkeypatch.setattr(export, "GROUP_BATCHES", 3)
+    counts = {"a": (1, 40), "b": (7, 11), "c": (30, 4), "d": (31, 3), "e": (100, 5), "f": (12, 0)}  # rows and requests
+    rows = spark.createDataFrame([(t, i, 1) for t, (n, _) in counts.items() for i in range(n)], "tenant_id string, id long, version int") \
+        .selectExpr("*", "timestamp_seconds(id) ingested_at")
+    requests = spark.createDataFrame([(f"{t}{j}", t) for t, (_, k) in counts.items() for j in range(k)] + [("x", "none")],
+                                     "message_id string, tenant_id string").selectExpr("*", "timestamp_seconds(1) requested_at")
+    batches = export.tenant_batches(requests, rows, size=10)
+    found = {(b.tenant_id, b.batch_no): [r["id"] for r in json.loads(b.payload)] for b in batches.collect()}
+    expected = {}
+    for t, (n, k) in counts.items():
+        ids = list(range(n)) * k
+        expected |= {(t, x // 10): ids[x:x + 10] for x in range(0, len(ids), 10)}
+    assert found == expected
+    # One shuffle of JSON: no exchange stands between the copies and their batches.
+    plan = batches._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode(sequence(") < plan.index("Exchange")
