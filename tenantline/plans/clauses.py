@@ -5,7 +5,7 @@ name only table columns (or the aggregates COUNT, MIN, MAX, SUM, AVG over
 them), sort keys only columns.  Anything else gets no answer here.
 
 Select lists, orderings and limits stay data: each row's column values are encoded
-to JSON fragments once, and a request's object is assembled from the fragments its
+to JSON texts once, and a request's object is assembled from the texts of the columns its
 list names.  A row joins the orderings asked of it, each spelt in one way, and all
 of them are numbered together by the distributed :func:`number_within`.  So the
 number of Spark jobs does not depend on what requests ask for, and neither a hot
@@ -38,13 +38,9 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.D
             T.DecimalType)
 
 
-def fragments(rows: DataFrame) -> Column:
-    """Map from lower-case column name to the ``"name":value`` JSON fragment of a row."""
-    pairs = []
-    for c in rows.columns:
-        pairs += [F.lit(c.lower()),
-                  F.concat(value_json(F.lit(c)), F.lit(":"), value_json(F.col(f"`{c}`")))]
-    return F.create_map(*pairs)
+def value_texts(rows: DataFrame) -> Column:
+    """The JSON texts of a row's values, in the order of its columns."""
+    return F.array(*[value_json(F.col(f"`{c}`")) for c in rows.columns])
 
 
 def listed_columns(select_list: Column, columns: list[str]) -> tuple[Column, Column]:
@@ -57,10 +53,16 @@ def listed_columns(select_list: Column, columns: list[str]) -> tuple[Column, Col
     return wanted, valid
 
 
-def assemble(wanted: Column, frags: Column) -> Column:
-    """JSON object from the fragments of the wanted columns, in order."""
-    return F.concat(F.lit("{"), F.array_join(F.transform(wanted, lambda c: frags[c]), ","),
-                    F.lit("}"))
+def assemble(wanted: Column, texts: Column, columns: list[str]) -> Column:
+    """JSON object of the wanted columns, in order, from the ``texts`` of all values."""
+    names = F.array(*[F.concat(value_json(F.lit(c)), F.lit(":")) for c in columns])
+    lower = F.array(*[F.lit(c.lower()) for c in columns])
+
+    def pair(name):
+        at = F.array_position(lower, name).cast("int")
+        return F.concat(F.element_at(names, at), F.element_at(texts, at))
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(wanted, pair), ","), F.lit("}"))
 
 
 #: Rows of one ordering that meet the requests for it in one join group.
@@ -73,6 +75,11 @@ def _numbered(asked: DataFrame, rows: DataFrame, keys: list[str], used: set[str]
     return number_within(sorted_by, keys, [F.col("_tl_sort"), *[F.col(c).asc_nulls_first() for c in ORDER_COLUMNS]], out="_tl_pos")
 
 
+def _orderings(requests: DataFrame, keys: list[str]) -> DataFrame:
+    """The distinct ``keys`` of the requests, with the ``_tl_most`` rows that any of them takes."""
+    return requests.groupBy(*keys).agg(F.max(F.coalesce("row_limit", F.lit(2**63 - 1))).alias("_tl_most"))
+
+
 def _first_rows(requests: DataFrame, numbered: DataFrame, keys: list[str]) -> DataFrame:
     """Each request with the first ``row_limit`` of its rows, or all of them.
 
@@ -98,10 +105,10 @@ def lookup_with_clauses(requests: DataFrame, rows: DataFrame, key: str = KEY) ->
                                        wanted.alias("_tl_wanted"), valid.alias("_tl_valid"))
                        .where("_tl_valid and _tl_order is not null").drop("_tl_valid"))
     keys = [key, "_tl_order"]
-    numbered = _numbered(rows.join(reqs.select(*keys).distinct(), key), rows, keys, used_keys(reqs, "_tl_order"))
-    slim = numbered.select(*keys, "_tl_pos", fragments(rows).alias("_tl_frags"))
+    numbered = _numbered(rows.join(_orderings(reqs, keys), key), rows, keys, used_keys(reqs, "_tl_order"))
+    slim = numbered.where("_tl_pos < _tl_most").select(*keys, "_tl_pos", value_texts(rows).alias("_tl_values"))
     return _first_rows(reqs, slim, keys).select(
-        "message_id", (F.col("_tl_pos") + 1).cast("bigint").alias("seq"), assemble(F.col("_tl_wanted"), F.col("_tl_frags")).alias("json"))
+        "message_id", (F.col("_tl_pos") + 1).cast("bigint").alias("seq"), assemble(F.col("_tl_wanted"), F.col("_tl_values"), cols).alias("json"))
 
 
 def recent_requests(fields: DataFrame) -> DataFrame:
@@ -136,9 +143,9 @@ def recent_changes_answers(fields: DataFrame, rows: DataFrame, as_of=AS_OF_TEXT,
     aged = rows.where(F.col(changed).isNotNull()).withColumn("_tl_age", age)
     oldest = aged.agg(F.max("_tl_age")).first()[0] or 0
     ages = F.explode(F.sequence(F.lit(0).cast("long"), F.least(F.col("days").cast("long"), F.lit(oldest))))
-    asked = aged.join(reqs.select(*keys).distinct().withColumn("_tl_age", ages), "_tl_age") \
+    asked = aged.join(_orderings(reqs, keys).withColumn("_tl_age", ages), "_tl_age") \
         .where(F.col(changed) >= cutoff(as_of, F.col("days"))).drop("_tl_age")
-    slim = _numbered(asked, rows, keys, used_keys(reqs, "_tl_order")).select(*keys, "_tl_pos", record_json(rows).alias("json"))
+    slim = _numbered(asked, rows, keys, used_keys(reqs, "_tl_order")).where("_tl_pos < _tl_most").select(*keys, "_tl_pos", record_json(rows).alias("json"))
     return _first_rows(reqs, slim, keys).select("message_id", (F.col("_tl_pos") + 1).cast("bigint").alias("seq"), "json")
 
 

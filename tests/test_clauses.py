@@ -233,3 +233,10 @@ def test_orderings_share_one_pass(spark, capsys):
         answer.explain()
     plan = capsys.readouterr().out
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_rows_beyond_every_limit_do_not_meet_requests(spark):
+    requests = spark.createDataFrame([("a", "x", 3), ("a", "x", 5), ("a", "y", 3), ("a", "y", None), ("b", "x", 0)],
+                                     "tenant_id string, _tl_order string, row_limit long")
+    most = {(r.tenant_id, r._tl_order): r._tl_most for r in clauses._orderings(requests, ["tenant_id", "_tl_order"]).collect()}
+    assert most == {("a", "x"): 5, ("a", "y"): 2**63 - 1, ("b", "x"): 0}
