@@ -4,8 +4,10 @@ import json
 import os
 
 import duckdb
+import pyarrow.parquet as pq
 
 from tenantline.operators import intake
+from tenantline.operators.batching import GROUP_PAYLOADS
 from tenantline.plans import export
 from tenantline.sources.tables import read_messages
 from tenantline.streaming.timed import plan_cuts
@@ -46,6 +48,17 @@ def test_batches_follow_request_then_row_order(spark, sf001):
         assert all(n == 100 for _, n in parts[:-1])
 
 
+def test_written_payloads_stand_in_small_row_groups(spark, sf001, tmp_path):
+    # A reader holds up to 4,096 payloads of a row group at once.
+    msgs, rows = _inputs(spark, sf001)
+    written = export.run_export(msgs, rows, str(tmp_path), size=1).batches
+    files = [pq.ParquetFile(path).metadata for path in tmp_path.glob("batches/*.parquet")]
+    groups = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(groups) == export.tenant_batches(intake.lookup_requests(msgs), rows, size=1).count() > 10 * GROUP_PAYLOADS
+    assert max(groups) <= GROUP_PAYLOADS
+    assert spark.read.parquet(written).where("n_rows <> 1 or payload is null").isEmpty()
+
+
 def test_size_or_time_cuts():
     import pandas as pd
 
