@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenantline.functions.jsonenc import record_json
 from tenantline.operators import delivery, intake
-from tenantline.operators.batching import BATCH_SIZE, ORDER_COLUMNS, ascending, payload_batches
+from tenantline.operators.batching import BATCH_SIZE, ORDER_COLUMNS, ascending, payload_batches, write_payloads
 from tenantline.operators.nearest import next_event
 from tenantline.operators.sequence import number_within
 from tenantline.plans import export, jobs
@@ -49,8 +49,7 @@ def tenant_delta_export_job(spark: SparkSession, folder: str) -> DataFrame:
     """The deltas of all queued lookups, written and then posted with up to three attempts each."""
     out = jobs.run_folder(spark, "tenant_delta_export")
     requests = intake.lookup_requests(jobs.messages(spark, folder))
-    delta_batches(requests, jobs.businesses(spark, folder)).write.parquet(f"{out}/batches")
-    batches = spark.read.parquet(f"{out}/batches")
+    batches = write_payloads(delta_batches(requests, jobs.businesses(spark, folder)), f"{out}/batches")
     script = delivery.attach_script(batches, jobs.responses(spark, folder))
     delivery.deliver_and_record(script, delivery.ScriptedEndpoint(jobs.AS_OF), out, key="message_id", fail_on_undelivered=False)
     return batches
